@@ -161,3 +161,42 @@ def latest_within(
         .select(by, right_time, *[F.col(f"_best.{c}").alias(c) for c in others])
     )
     return picks.join(best, [by, right_time], "left").select(by, left_time, right_time, *others)
+
+
+def longest_gap(
+    df: DataFrame,
+    by: str,
+    time: str,
+    bucket_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Per key, the longest gap in whole seconds between consecutive distinct instants.
+
+    Returns ``by`` and ``longest_gap_seconds`` (0 for a key with one distinct
+    instant). Gaps inside a (key, bucket) come from a lag window over that
+    bucket's distinct instants; gaps across buckets from a window over the
+    per-bucket first and last instants. Neither window grows with the data.
+    """
+    micros = 1_000_000 * bucket_seconds
+    points = (
+        df.select(F.col(by).alias("_k"), F.unix_micros(F.col(time)).alias("_us"))
+        .where(F.col("_us").isNotNull())
+        .distinct()
+        .withColumn("_b", F.floor(F.col("_us") / F.lit(micros)))
+    )
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
+    inner = (
+        points.withColumn("_gap", F.col("_us") - F.lag("_us").over(in_bucket))
+        .groupBy("_k")
+        .agg(F.max("_gap").alias("_inner"))
+    )
+    edges = points.groupBy("_k", "_b").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    across = Window.partitionBy("_k").orderBy("_b")
+    outer = (
+        edges.withColumn("_gap", F.col("_first") - F.lag("_last").over(across))
+        .groupBy("_k")
+        .agg(F.max("_gap").alias("_outer"))
+    )
+    return inner.join(outer, "_k").select(
+        F.col("_k").alias(by),
+        F.coalesce(F.greatest("_inner", "_outer"), F.lit(0)).cast("bigint").alias("_gap_us"),
+    ).select(by, (F.col("_gap_us") / 1_000_000).cast("bigint").alias("longest_gap_seconds"))
