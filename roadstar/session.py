@@ -23,13 +23,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``; jobs that must persist state
     (streaming checkpoints, staged tables, lineage cuts) write beneath it.
+    A cluster must name one. A local session without one (a trial run on a
+    single machine) gets a fresh local folder, which is then set on the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors "
-            "(for example an object-store or HDFS path) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder shared by all executors "
+                "(for example an object-store or HDFS path) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="roadstar-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
