@@ -50,12 +50,14 @@ def vehicle_members(d_vehicle: DataFrame) -> list[tuple[str, int]]:
     return [(r["vehicle_type"], int(r["id"])) for r in d_vehicle.select("vehicle_type", "id").collect()]
 
 
-def _facts_from(staged: DataFrame, d_roads: DataFrame, members: list[tuple[str, int]], weather: F.Column) -> DataFrame:
+def _facts_from(
+    staged: DataFrame, d_roads: DataFrame, members: list[tuple[str, int]], weather: F.Column, carry: list[str] = ()
+) -> DataFrame:
     roads = d_roads.where(F.col("road_category").isNotNull()).select(
         F.col("road_category").alias("_category"), F.col("id").alias("_road_id")
     )
     with_road = staged.join(roads, staged["road_category"] == roads["_category"], "inner")
-    keep = ["timestamp", AUTHORITY, "_road_id", "_weather_id"]
+    keep = ["timestamp", AUTHORITY, "_road_id", "_weather_id", *carry]
     wide = with_road.withColumn("_weather_id", weather)
     long = unpivot_by_dimension(wide, members, keep, "vehicle_id", "vehicle_count")
     return long.select(
@@ -65,10 +67,11 @@ def _facts_from(staged: DataFrame, d_roads: DataFrame, members: list[tuple[str,
         F.col("vehicle_id").cast("int"),
         F.col("_weather_id").cast("bigint").alias("weather_id"),
         F.col("vehicle_count").cast("int"),
+        *carry,
     )
 
 
-def facts(counts: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame) -> DataFrame:
+def facts(counts: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, carry: list[str] = ()) -> DataFrame:
     """f_facts without weather: each count row melted into one fact per vehicle type.
 
     A count row pairs with every d_roads row of its category (a category seen
@@ -76,10 +79,11 @@ def facts(counts: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame) -> DataFr
     with each vehicle. NULL, zero and negative counts are kept; facts are
     never deduplicated; weather_id is NULL. The road lookup is a join against
     a small dimension and the unpivot a single Expand, so apart from the
-    dimension's own aggregation no count row is shuffled.
+    dimension's own aggregation no count row is shuffled. Columns named in
+    ``carry`` are passed through after the fact columns.
     """
-    staged = counts.select(count_hour().alias("timestamp"), AUTHORITY, "road_category", *COUNT_COLUMNS)
-    return _facts_from(staged, d_roads, vehicle_members(d_vehicle), F.lit(None).cast("bigint"))
+    staged = counts.select(count_hour().alias("timestamp"), AUTHORITY, "road_category", *COUNT_COLUMNS, *carry)
+    return _facts_from(staged, d_roads, vehicle_members(d_vehicle), F.lit(None).cast("bigint"), list(carry))
 
 
 def weather_matches(counts: DataFrame, lines: DataFrame) -> DataFrame:
