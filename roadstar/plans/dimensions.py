@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadstar.functions.time import calendar_parts, count_hour, utc_date
 from roadstar.operators.keys import dense_key
 from roadstar.plans.sql_parts import GEOGRAPHY_SQL, STAR_SQL, VEHICLE_VALUES_SQL
-from roadstar.schemas import VEHICLES, WAREHOUSE_COLUMNS, ddl_schema
+from roadstar.schemas import VEHICLES
 from roadstar.sources.raw import RawInputs
 
 
@@ -22,7 +22,7 @@ def dim_vehicle(spark: SparkSession, count_columns: list[str] | None = None) ->
         missing = [t for _, t, _, _ in VEHICLES if t not in count_columns]
         if missing:
             raise ValueError(f"count table lacks vehicle columns {missing}")
-    return spark.createDataFrame(VEHICLES, ddl_schema(WAREHOUSE_COLUMNS["d_vehicle"]))
+    return spark.sql(DIM_VEHICLE_SQL)
 
 
 def dim_geography(authorities: DataFrame, regions: DataFrame) -> DataFrame:
