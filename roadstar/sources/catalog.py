@@ -31,7 +31,7 @@ def ensure_database(spark: SparkSession, database: str) -> str:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def create_table(spark: SparkSession, database: str, table: str, columns: list[tuple[str, str]]) -> bool:
@@ -63,7 +63,7 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> Da
     """Columns of catalog tables, read from the catalog (not from the rows)."""
     rows = []
     for table in tables:
-        for pos, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, pos, col.name, col.dataType.lower()))
     schema = T.StructType(
         [

@@ -58,7 +58,7 @@ PAIR_STATE = T.StructType(
     [
         T.StructField(AUTHORITY, T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("month", T.DateType()),
         T.StructField("batch", T.LongType()),
     ]
 )
@@ -68,7 +68,7 @@ REPORT_STATE = T.StructType(
         T.StructField("weather_timestamp", T.TimestampType()),
         T.StructField("line_id", T.LongType()),
         T.StructField("conditions", T.StringType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("month", T.DateType()),
         T.StructField("batch", T.LongType()),
     ]
 )
@@ -79,7 +79,7 @@ CANDIDATE_STATE = T.StructType(
         T.StructField("weather_timestamp", T.TimestampType()),
         T.StructField("line_id", T.LongType()),
         T.StructField("conditions", T.StringType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("month", T.DateType()),
         T.StructField("batch", T.LongType()),
     ]
 )
@@ -95,13 +95,20 @@ def candidates_between(pairs: DataFrame, reports: DataFrame, tolerance_hours: in
     """Reports of the pair's authority with T - tolerance <= W <= T, by an equi-join on hour buckets."""
     p = _hour_buckets(pairs, "timestamp", range(-tolerance_hours, 1))
     r = reports.withColumn("_bucket", F.floor(F.unix_seconds("weather_timestamp") / 3600))
-    joined = p.join(r.drop("day", "batch"), [AUTHORITY, "_bucket"])
+    joined = p.join(r.drop("month", "batch"), [AUTHORITY, "_bucket"])
     lo = F.col("timestamp") - F.make_interval(hours=F.lit(tolerance_hours))
     return joined.where((F.col("weather_timestamp") >= lo) & (F.col("weather_timestamp") <= F.col("timestamp"))).select(
-        AUTHORITY, "timestamp", "weather_timestamp", "line_id", "conditions", "day"
+        AUTHORITY, "timestamp", "weather_timestamp", "line_id", "conditions", "month"
     )
 
 
+def _months_near(df: DataFrame, ts: str, hours: int) -> list:
+    """First days of the months of ``ts`` and of ``ts`` shifted by ``hours``."""
+    shifted = F.col(ts) + F.make_interval(hours=F.lit(hours))
+    months = df.select(F.explode(F.array(F.trunc(ts, "month"), F.trunc(shifted, "month"))).alias("m")).distinct()
+    return [r[0] for r in months.collect()]
+
+
 def start_weather_enrichment(
     spark: SparkSession,
     count_source: str,
@@ -113,9 +120,9 @@ def start_weather_enrichment(
     """Join arriving count hours with arriving reports as two streams.
 
     The two streams are unioned into one; each micro-batch stores its new
-    authority hours and usable reports as state, partitioned by day, and
+    authority hours and usable reports as state, partitioned by month, and
     records the candidate matches they make with each other and with the state
-    of nearby days. A report arriving late is therefore matched to hours seen
+    of the same or the neighbouring month. A report arriving late is therefore matched to hours seen
     long before it. :func:`read_enrichment` picks, per hour, the latest report
     within the tolerance (smallest line_id on ties), whatever the arrival order.
     """
@@ -136,7 +143,6 @@ def start_weather_enrichment(
         "received_at",
     )
     stream = counts.unionByName(lines)
-    span = range(-1, 2)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -145,31 +151,35 @@ def start_weather_enrichment(
             batch.where((F.col("_kind") == "count") & F.col(AUTHORITY).isNotNull() & F.col("timestamp").isNotNull())
             .select(AUTHORITY, "timestamp")
             .distinct()
-            .withColumn("day", F.to_date("timestamp"))
+            .withColumn("month", F.trunc("timestamp", "month"))
         )
         reports = (
             usable_reports(batch.where(F.col("_kind") == "line").select("line_id", "value", "received_at"))
             .select(F.col("region").alias(AUTHORITY), "weather_timestamp", "line_id", "conditions")
-            .withColumn("day", F.to_date("weather_timestamp"))
+            .withColumn("month", F.trunc("weather_timestamp", "month"))
         )
         pairs = pairs.persist()
         reports = reports.persist()
-        pair_days = [r[0] for r in pairs.select(F.explode(F.array(*[F.date_add("day", d) for d in span]))).distinct().collect()]
-        report_days = [r[0] for r in reports.select(F.explode(F.array(*[F.date_add("day", d) for d in span]))).distinct().collect()]
+        # A pair at T matches reports in [T - tolerance, T]; a report at W matches pairs in
+        # [W, W + tolerance]. The tolerance is hours, so the neighbouring month is enough.
+        pair_months = _months_near(pairs, "timestamp", -tolerance_hours)
+        report_months = _months_near(reports, "weather_timestamp", tolerance_hours)
         earlier = F.col("batch") < batch_id
-        old_reports = _read_or_empty(session, f"{output}/reports", REPORT_STATE).where(F.col("day").isin(pair_days) & earlier)
-        old_pairs = _read_or_empty(session, f"{output}/pairs", PAIR_STATE).where(F.col("day").isin(report_days) & earlier)
+        old_reports = _read_or_empty(session, f"{output}/reports", REPORT_STATE).where(F.col("month").isin(pair_months) & earlier)
+        old_pairs = _read_or_empty(session, f"{output}/pairs", PAIR_STATE).where(F.col("month").isin(report_months) & earlier)
         found = candidates_between(pairs, old_reports.drop("batch").unionByName(reports), tolerance_hours).unionByName(
             candidates_between(old_pairs.drop("batch"), reports, tolerance_hours)
         )
         found = found.withColumn("batch", F.lit(batch_id))
-        found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(
-            f"{output}/candidates"
-        )
-        for frame, name in ((pairs, "pairs"), (reports, "reports")):
-            frame.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("day", "batch").parquet(f"{output}/{name}")
+        for frame, name in ((found, "candidates"), (pairs.withColumn("batch", F.lit(batch_id)), "pairs"),
+                            (reports.withColumn("batch", F.lit(batch_id)), "reports")):
+            (
+                frame.repartition("month")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month", "batch")
+                .parquet(f"{output}/{name}")
+            )
         pairs.unpersist()
         reports.unpersist()
         batch.unpersist()
