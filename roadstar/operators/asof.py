@@ -196,7 +196,8 @@ def longest_gap(
         .groupBy("_k")
         .agg(F.max("_gap").alias("_outer"))
     )
-    return inner.join(outer, "_k").select(
+    outer = outer.withColumnRenamed("_k", "_ok")
+    return inner.join(outer, inner["_k"].eqNullSafe(outer["_ok"])).select(
         F.col("_k").alias(by),
         F.coalesce(F.greatest("_inner", "_outer"), F.lit(0)).cast("bigint").alias("_gap_us"),
     ).select(by, (F.col("_gap_us") / 1_000_000).cast("bigint").alias("longest_gap_seconds"))
