@@ -69,15 +69,22 @@ def read_count_shards(
 ) -> DataFrame:
     """Read one count file per shard with a declared schema and union by name.
 
-    ``paths`` maps a shard name to its file. A CSV header binds columns by
-    name, so a shard whose columns are reordered yields the same rows; a count
-    column holding non-integer text fails the read instead of becoming NULL.
-    The shard name is kept in a ``shard`` column.
+    ``paths`` maps a shard name to its file. Columns are bound by header name,
+    so a shard whose columns are reordered yields the same rows; optional
+    descriptive columns a file lacks come back NULL; a count column holding
+    non-integer text fails the read instead of becoming NULL. The shard name is
+    kept in a ``shard`` column.
     """
     frames = []
+    declared = {f.name: f for f in schema.fields}
     for shard, path in paths.items():
         if file_format == "csv":
-            file_schema = T.StructType([f for f in schema.fields if f.name != "shard"])
+            # CSV binds columns by position, so order the declared types as this file's header does.
+            header = spark.read.option("header", True).csv(path).columns
+            unknown = [c for c in header if c not in declared]
+            if unknown:
+                raise ValueError(f"{path}: columns {unknown} are not in the declared schema")
+            file_schema = T.StructType([declared[c] for c in header])
             df = (
                 spark.read.option("header", True)
                 .option("mode", "FAILFAST")
@@ -86,6 +93,13 @@ def read_count_shards(
                 .csv(path)
             )
         else:
-            df = spark.read.format(file_format).schema(schema).load(path).drop("shard")
-        frames.append(df.withColumn("shard", F.lit(shard)))
+            df = spark.read.format(file_format).schema(schema).load(path)
+        df = df.withColumn("shard", F.lit(shard))
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        df = df.select(
+            *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+        if missing and any(m in ("count_date", "hour", "local_authoirty_ons_code", "road_category") for m in missing):
+            raise ValueError(f"{path}: required columns {missing} are missing")
+        frames.append(df)
     return reduce(lambda a, b: a.unionByName(b), frames)
