@@ -401,8 +401,12 @@ def busiest_count_points(spark: SparkSession, location: str) -> DataFrame:
     return busiest_points(RawInputs.at(spark, location).counts())
 
 
-def count_point_history(spark: SparkSession, location: str) -> DataFrame:
-    return point_history(RawInputs.at(spark, location).counts())
+def count_point_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """The count-point history, merged delivery by delivery into a stored history table."""
+    from roadstar.plans.incremental import merge_point_history
+
+    counts = RawInputs.at(spark, location).counts()
+    return merge_point_history(spark, counts, root or scratch_path(spark, "point-history"))
 
 
 def denormalized_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
