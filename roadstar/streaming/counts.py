@@ -88,14 +88,17 @@ def start_dedupe_counts(spark: SparkSession, source: str, output: str, checkpoin
 def start_hourly_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, lateness_days: int = LATENESS_DAYS
 ) -> StreamingQuery:
-    """Hourly motor totals per authority, with rows too far behind the stream set aside.
+    """Hourly motor totals per authority, each hour emitted once final; late rows set aside.
 
     A row is late when the largest count hour among rows delivered strictly
-    before it exceeds its own count hour by more than ``lateness_days``. The
-    largest count hour seen so far is carried from batch to batch in
-    ``<output>/high_water``; inside a batch it is read per delivery instant.
-    Non-late rows are summed per (authority, hour) into ``<output>/totals``,
-    late rows go to ``<output>/late``.
+    before it exceeds its own count hour by more than ``lateness_days``. That
+    largest hour (the high-water mark) is carried from batch to batch in
+    ``<output>/high_water`` and read per delivery instant inside a batch. Late
+    rows go to ``<output>/late``. Non-late rows are summed per (authority,
+    hour) into ``<output>/partials``. An hour h is final once the high-water
+    mark exceeds h by more than the lateness, since every later row for h
+    would be late; each batch emits the hours that became final during it to
+    ``<output>/final``, reading only the months those hours fall in.
     """
     limit = lateness_days * 86_400_000_000
 
@@ -103,7 +106,7 @@ def start_hourly_totals(
         session = batch.sparkSession
         carried = _carried_high_water(session, output, batch_id)
         rows = batch.withColumn("window_start", count_hour()).where(F.col("window_start").isNotNull())
-        rows = rows.withColumn("_us", F.unix_micros("window_start"))
+        rows = rows.withColumn("_us", F.unix_micros("window_start")).persist()
         bounds = max_before(rows, "received_at", "_us", "_before")
         tagged = rows.join(bounds, "received_at")
         if carried is not None:
@@ -113,46 +116,87 @@ def start_hourly_totals(
         tagged.where(F.col("_late")).drop("_us", "_before", "_late").write.mode("overwrite").parquet(
             _batch_path(f"{output}/late", batch_id)
         )
-        totals = (
+        partials = (
             tagged.where(~F.col("_late"))
             .withColumn("_m", motor_sum())
             .groupBy(AUTHORITY, "window_start")
             .agg(F.sum("_m").alias("motor_vehicles"), F.count(F.lit(1)).alias("rows"))
+            .withColumn("month", F.trunc("window_start", "month"))
+            .withColumn("batch", F.lit(batch_id))
         )
-        totals.write.mode("overwrite").parquet(_batch_path(f"{output}/totals", batch_id))
-        high = rows.agg(F.max("_us").alias("_us"))
-        if carried is not None:
-            high = high.withColumn("_us", F.greatest("_us", F.lit(carried)))
-        high.write.mode("overwrite").parquet(_batch_path(f"{output}/high_water", batch_id))
+        (
+            partials.repartition("month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch")
+            .parquet(f"{output}/partials")
+        )
+        now = rows.agg(F.max("_us")).first()[0]
+        high = now if carried is None else carried if now is None else max(now, carried)
+        session.createDataFrame([(high,)], "_us long").write.mode("overwrite").parquet(
+            _batch_path(f"{output}/high_water", batch_id)
+        )
+        rows.unpersist()
+        if high is None:
+            return
+        lo = None if carried is None else carried - limit
+        hi = high - limit
+        if lo is not None and lo >= hi:
+            return
+        final = _partial_sums(session, output, lo, hi, batch_id)
+        final.write.mode("overwrite").parquet(_batch_path(f"{output}/final", batch_id))
 
     return _start(count_stream(spark, source), write, checkpoint, "hourly_totals")
 
 
-def _carried_high_water(spark: SparkSession, output: str, batch_id: int):
-    """Largest count hour (micros) over the batches before ``batch_id``."""
-    if batch_id == 0:
-        return None
-    try:
-        marks = spark.read.parquet(f"{output}/high_water")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return marks.where(F.col("batch") < batch_id).agg(F.max("_us")).first()[0]
+PARTIALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint, month date, batch long"
+TOTALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint"
+
+
+def _partial_sums(spark: SparkSession, output: str, lo: int | None, hi: int | None, upto_batch: int | None) -> DataFrame:
+    """Partial sums added up per (authority, hour) for hours in [lo, hi) (micros; None is open)."""
+    import datetime as dt
 
+    parts = _read_or_empty(spark, f"{output}/partials", PARTIALS)
+    if upto_batch is not None:
+        parts = parts.where(F.col("batch") <= upto_batch)
+    us = F.unix_micros("window_start")
+    if lo is not None:
+        first = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=lo)
+        parts = parts.where((F.col("month") >= F.lit(first.date().replace(day=1))) & (us >= F.lit(lo)))
+    if hi is not None:
+        last = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=hi)
+        parts = parts.where((F.col("month") <= F.lit(last.date().replace(day=1))) & (us < F.lit(hi)))
+    return parts.groupBy(AUTHORITY, "window_start").agg(
+        F.sum("motor_vehicles").cast("bigint").alias("motor_vehicles"), F.sum("rows").cast("bigint").alias("rows")
+    )
 
-def read_hourly_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Final totals: the per-batch partial sums added up per (authority, hour)."""
-    schema = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint"
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        df = spark.read.parquet(f"{output}/totals")
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return df.groupBy(AUTHORITY, "window_start").agg(
-        F.sum("motor_vehicles").cast("bigint").alias("motor_vehicles"), F.sum("rows").cast("bigint").alias("rows")
-    )
+
+
+def _carried_high_water(spark: SparkSession, output: str, batch_id: int):
+    """Largest count hour (micros) over the batches before ``batch_id``."""
+    if batch_id == 0:
+        return None
+    marks = _read_or_empty(spark, f"{output}/high_water", "_us long, batch long")
+    return marks.where(F.col("batch") < batch_id).agg(F.max("_us")).first()[0]
+
+
+def read_hourly_totals(spark: SparkSession, output: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Every hour's total: those emitted as final, plus hours still open at the end of the stream."""
+    final = _read_or_empty(spark, f"{output}/final", TOTALS + ", batch long").select(*[c.split()[0] for c in TOTALS.split(", ")])
+    high = _read_or_empty(spark, f"{output}/high_water", "_us long, batch long").agg(F.max("_us")).first()[0]
+    if high is None:
+        return final
+    still_open = _partial_sums(spark, output, high - lateness_days * 86_400_000_000, None, None)
+    return final.unionByName(still_open)
 
 
 def max_before(rows: DataFrame, order: str, value: str, name: str, bucket_seconds: int = 86_400) -> DataFrame:
