@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the SQL stated with the jobs.
 
-The reference SQL states, over the raw tables registered as views under their
+The SQL stated with each job says, over the raw tables registered as views under their
 own names, what a job returns; tests run it in DuckDB and compare. These
 fragments are the shared definitions: the count hour, vehicle sums, the
 weather line pattern and the star-schema tables.

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a job's reference SQL."""
+"""Compare a Spark result with DuckDB running the SQL stated for a job."""
 
 from __future__ import annotations
 

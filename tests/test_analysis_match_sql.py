@@ -1,4 +1,4 @@
-"""Traffic analyses against their reference SQL in DuckDB."""
+"""Traffic analyses against their own SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dimension loads, fact loads and reports against their reference SQL in DuckDB."""
+"""Dimension loads, fact loads and reports against their own SQL in DuckDB."""
 
 from __future__ import annotations
 

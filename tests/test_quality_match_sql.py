@@ -1,4 +1,4 @@
-"""Data-quality checks against their reference SQL in DuckDB."""
+"""Data-quality checks against their own SQL in DuckDB."""
 
 from __future__ import annotations
 

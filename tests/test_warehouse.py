@@ -41,8 +41,8 @@ def test_build_is_idempotent(spark, sf001):
 
 
 def test_resume_after_a_stop_equals_a_full_build(spark, sf001):
-    wh.build_warehouse(spark, sf001, "wh_reference")
-    expected = _contents(spark, "wh_reference")
+    wh.build_warehouse(spark, sf001, "wh_uninterrupted")
+    expected = _contents(spark, "wh_uninterrupted")
 
     # A build stopped after two dimensions, with facts half-appended by hand.
     db = "wh_stopped"
@@ -52,13 +52,13 @@ def test_resume_after_a_stop_equals_a_full_build(spark, sf001):
     build = wh.build_fingerprint(inputs, False)
     for table in ["d_vehicle", "d_geography"]:
         catalog.replace_table(spark, wh._table_frame(spark, inputs, db, table, False), db, table, build)
-    partial = spark.table("wh_reference.f_facts").where(F.col("vehicle_id") <= 3)
+    partial = spark.table("wh_uninterrupted.f_facts").where(F.col("vehicle_id") <= 3)
     catalog.append_table(spark, partial, db, "f_facts")
-    catalog.append_table(spark, spark.table("wh_reference.d_roads"), db, "d_roads")
+    catalog.append_table(spark, spark.table("wh_uninterrupted.d_roads"), db, "d_roads")
 
     counts = rows_of_spark(wh.resume_warehouse_build(spark, sf001, db))
     assert _contents(spark, db) == expected
-    assert counts == rows_of_spark(wh.row_counts(spark, "wh_reference"))
+    assert counts == rows_of_spark(wh.row_counts(spark, "wh_uninterrupted"))
 
 
 def test_weather_build_loads_weather_facts(spark, sf001):

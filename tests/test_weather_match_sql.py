@@ -1,4 +1,4 @@
-"""Weather analyses and the nearest-report search against their reference SQL in DuckDB."""
+"""Weather analyses and the nearest-report search against their own SQL in DuckDB."""
 
 from __future__ import annotations
 
