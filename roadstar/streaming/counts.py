@@ -42,14 +42,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQ
 
 
 def start_counts_to_facts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, d_roads: DataFrame, d_vehicle: DataFrame
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    d_roads: DataFrame,
+    d_vehicle: DataFrame,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Turn each arriving batch of count rows into facts, exactly as the batch fact load does."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         facts(batch, d_roads, d_vehicle).write.mode("overwrite").parquet(_batch_path(output, batch_id))
 
-    return _start(count_stream(spark, source), write, checkpoint, "counts_to_facts")
+    return _start(count_stream(spark, source, files_per_trigger), write, checkpoint, "counts_to_facts")
 
 
 def read_batches(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -67,7 +73,9 @@ def read_stream_facts(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, FACT_SCHEMA)
 
 
-def start_dedupe_counts(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "1 day") -> StreamingQuery:
+def start_dedupe_counts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "1 day", files_per_trigger: int = 1
+) -> StreamingQuery:
     """Drop rows identical in every column to an earlier-arrived row.
 
     A repeat of a delivered file carries the same ``received_at``, so
@@ -76,7 +84,7 @@ def start_dedupe_counts(spark: SparkSession, source: str, output: str, checkpoin
     the state stays bounded however long the stream runs. Rows must arrive
     in delivery order, as the landing folder delivers them.
     """
-    stream = count_stream(spark, source).withWatermark("received_at", delay)
+    stream = count_stream(spark, source, files_per_trigger).withWatermark("received_at", delay)
     distinct = stream.dropDuplicates(TRAFFIC_COUNTS.fieldNames())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +94,12 @@ def start_dedupe_counts(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def start_hourly_totals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, lateness_days: int = LATENESS_DAYS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    lateness_days: int = LATENESS_DAYS,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Hourly motor totals per authority, each hour emitted once final; late rows set aside.
 
@@ -146,7 +159,7 @@ def start_hourly_totals(
         final = _partial_sums(session, output, lo, hi, batch_id)
         final.write.mode("overwrite").parquet(_batch_path(f"{output}/final", batch_id))
 
-    return _start(count_stream(spark, source), write, checkpoint, "hourly_totals")
+    return _start(count_stream(spark, source, files_per_trigger), write, checkpoint, "hourly_totals")
 
 
 PARTIALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint, month date, batch long"

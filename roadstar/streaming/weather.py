@@ -33,7 +33,9 @@ def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
     return spark.readStream.schema(WEATHER_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def start_weather_parse(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
+def start_weather_parse(
+    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_trigger: int = 1
+) -> StreamingQuery:
     """Parse arriving lines into ``<output>/reports``; malformed lines go to ``<output>/quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +44,7 @@ def start_weather_parse(spark: SparkSession, source: str, output: str, checkpoin
         quarantine_lines(batch).write.mode("overwrite").parquet(_batch_path(f"{output}/quarantine", batch_id))
         batch.unpersist()
 
-    return _start(line_stream(spark, source), write, checkpoint, "weather_parse")
+    return _start(line_stream(spark, source, files_per_trigger), write, checkpoint, "weather_parse")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -116,6 +118,7 @@ def start_weather_enrichment(
     output: str,
     checkpoint: str,
     tolerance_hours: int = TOLERANCE_HOURS,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Join arriving count hours with arriving reports as two streams.
 
@@ -126,7 +129,7 @@ def start_weather_enrichment(
     long before it. :func:`read_enrichment` picks, per hour, the latest report
     within the tolerance (smallest line_id on ties), whatever the arrival order.
     """
-    counts = count_stream(spark, count_source).select(
+    counts = count_stream(spark, count_source, files_per_trigger).select(
         F.lit("count").alias("_kind"),
         F.col(AUTHORITY),
         count_hour().alias("timestamp"),
@@ -134,7 +137,7 @@ def start_weather_enrichment(
         F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("timestamp").alias("received_at"),
     )
-    lines = line_stream(spark, line_source).select(
+    lines = line_stream(spark, line_source, files_per_trigger).select(
         F.lit("line").alias("_kind"),
         F.lit(None).cast("string").alias(AUTHORITY),
         F.lit(None).cast("timestamp").alias("timestamp"),
