@@ -1,0 +1 @@
+"""The load jobs, reports and analyses of the warehouse."""
