@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that one task orders by itself when totals run over a whole table.
 ROWS_PER_SLICE = 50_000
 
+# Ids that are sent to every executor (about 16 MB); longer lists are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A Parquet table below an input location; any path that Spark reads will do."""
@@ -29,6 +32,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small(ids: DataFrame) -> DataFrame:
+    """A materialised table of ids, to be broadcast if it has no more than ``BROADCAST_IDS`` rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def shuffle_place(*keys: Column) -> Column:
     """A pseudo-random, repeatable place from 0 to 2**63 - 1 for a row."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 1)

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm.common import table
+from roadstar.llm.common import small, table
 from roadstar.session import materialize
 
 SHINGLE_WORDS = 5
@@ -136,6 +136,12 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILAR
     return found.select("doc_id", "item_id", "best.similarity", (-F.col("best.early")).alias("start_word"), "best.n_words")
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """All columns of the rows of ``docs`` that hold no benchmark passage; rows without an id stay."""
+    found = materialize(find_passages(docs, items).select("doc_id").distinct())
+    return docs.join(small(found), "doc_id", "left_anti").select(docs.columns)
+
+
 def find_benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
     """Passages of the ``benchmark`` table in the whole ``documents`` table at ``location``."""
     return find_passages(table(spark, location, "documents"), table(spark, location, "benchmark"))

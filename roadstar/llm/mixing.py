@@ -98,6 +98,16 @@ def _cut_time(served: DataFrame, budget: float, most: int, slices: int) -> float
     return merged.where(F.col("total") <= budget + 0.5).agg(F.max("finish")).first()[0] or 0.0
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs``, each row as often as the mix takes it; rows that it leaves out are gone.
+
+    Rows that repeat an id are taken equally often. Rows without an id go.
+    """
+    taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken DIV size")).alias("_copies"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+    return docs.join(taken, "doc_id").withColumn("_copy", copies).select(docs.columns)
+
+
 def mix_documents(spark: SparkSession, location: str) -> DataFrame:
     """Mix the whole ``documents`` table at ``location`` with the standard weights."""
     return mix(table(spark, location, "documents"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm.common import table
+from roadstar.llm.common import small, table
 from roadstar.llm.components import connected_components
 from roadstar.session import materialize
 
@@ -153,6 +153,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     return prints.join(named, "bits").select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """All columns of ``docs``, with one row of each group: the one with the smallest ``doc_id``.
+
+    Of rows that repeat an id one stays. Rows without an id are all kept, as no
+    group can name them.
+    """
+    groups = materialize(near_duplicates(docs, shingle, max_bits))
+    others = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    kept = docs.join(small(others), "doc_id", "left_anti").select(docs.columns)
+    repeated = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    repeated = small(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+
+
 def group_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table at ``location``."""
     return near_duplicates(table(spark, location, "documents"))

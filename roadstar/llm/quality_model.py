@@ -217,6 +217,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, good: float = GOOD_SCORE)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= good).cast("int").alias("predicted"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, good: float = GOOD_SCORE) -> DataFrame:
+    """All columns of the rows of ``docs`` that score ``good`` or more."""
+    return docs.where(quality_score(fit(docs, labels)) >= good)
+
+
 def score_documents(spark: SparkSession, location: str) -> DataFrame:
     """Score the whole ``documents`` table at ``location``, learning from ``labels``."""
     return score_quality(table(spark, location, "documents"), table(spark, location, "labels"))

@@ -43,6 +43,50 @@ def _bundle(group: Column) -> Column:
     return (level * BUNDLES_PER_LEVEL + F.pmod(place, F.lit(BUNDLES_PER_LEVEL))).cast("long")
 
 
+def _data(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def _group(text: Column) -> Column:
+    """Names a group; texts that collide are only kept together as well, which is harmless."""
+    return F.xxhash64(_data(text))
+
+
+def _size(text: Column) -> Column:
+    return (F.length(_data(text)) + 1).cast("long")
+
+
+def _place_groups(sizes: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Shards of the large groups and of the bundles, from rows of ``group, size``."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    least = max(1, int(total * LARGE_SHARE / shards))
+    groups = materialize(sizes.groupBy("group").agg(F.sum("size").alias("size")))
+    # At most shards / LARGE_SHARE large groups and LEVELS * BUNDLES_PER_LEVEL bundles reach the driver.
+    large = groups.where(F.col("size") >= least).orderBy("group").collect()
+    bundles = groups.where(F.col("size") < least).groupBy(_bundle(F.col("group")).alias("bundle")).agg(F.sum("size").alias("size"))
+    small = bundles.collect()
+    placed = longest_first([(-1 - i, r["size"]) for i, r in enumerate(large)] + [(r["bundle"], r["size"]) for r in small], shards)
+    session = sizes.sparkSession
+    alone = session.createDataFrame([(r["group"], placed[-1 - i]) for i, r in enumerate(large)], "_group long, _alone int")
+    bundled = session.createDataFrame([(r["bundle"], placed[r["bundle"]]) for r in small], "_bundle long, _bundled int")
+    return F.broadcast(alone), F.broadcast(bundled)
+
+
+def _with_shard(rows: DataFrame, group: Column, placed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Add ``shard`` to rows, by two lookups of bounded size."""
+    alone, bundled = placed
+    named = rows.withColumn("_group", group).withColumn("_bundle", _bundle(F.col("_group")))
+    named = named.join(alone, "_group", "left").join(bundled, "_bundle", "left")
+    return named.withColumn("shard", F.coalesce("_alone", "_bundled")).drop("_group", "_bundle", "_alone", "_bundled")
+
+
+def add_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """All columns and rows of ``docs`` with their ``shard``, placed as by :func:`shard`, without a shuffle of texts."""
+    text = F.col("text")
+    placed = _place_groups(materialize(docs.select(_group(text).alias("group"), _size(text).alias("size"))), shards)
+    return _with_shard(docs, _group(text), placed)
+
+
 def shard(docs: DataFrame, shards: int = SHARDS, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Place every row of ``docs`` in a shard, with shards of nearly equal bytes.
 
@@ -53,32 +97,11 @@ def shard(docs: DataFrame, shards: int = SHARDS, rows_per_slice: int = ROWS_PER_
     of a shard from 0 without gaps, in shuffled order. A NULL text counts as
     empty. A group larger than a shard's even part has a shard mostly to itself.
     """
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(
-        "doc_id",
-        (F.length(data) + 1).cast("long").alias("size"),
-        F.crc32(data).alias("text_crc32"),
-        # Texts that collide here are only kept together as well, which is harmless.
-        F.xxhash64(data).alias("group"),
-    )
+    text = F.col("text")
+    rows = docs.select("doc_id", _size(text).alias("size"), F.crc32(_data(text)).alias("text_crc32"), _group(text).alias("group"))
     rows = materialize(rows)
-    n, total = rows.agg(F.count("*"), F.sum("size")).first()
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    least = max(1, int((total or 0) * LARGE_SHARE / shards))
-    groups = materialize(groups.withColumn("large", F.col("size") >= least))
-
-    # At most shards / LARGE_SHARE large groups and LEVELS * BUNDLES_PER_LEVEL bundles reach the driver.
-    large = [(-1 - i, r["size"], r["group"]) for i, r in enumerate(groups.where("large").orderBy("group").collect())]
-    bundles = groups.where("not large").groupBy(_bundle(F.col("group")).alias("bundle")).agg(F.sum("size").alias("size"))
-    small = [(r["bundle"], r["size"]) for r in bundles.collect()]
-    placed = longest_first([(key, size) for key, size, _ in large] + small, shards)
-
-    session = docs.sparkSession
-    alone = session.createDataFrame([(group, placed[key]) for key, _, group in large], "group long, alone int")
-    bundled = session.createDataFrame([(key, placed[key]) for key, _ in small], "bundle long, bundled int")
-    rows = rows.withColumn("bundle", _bundle(F.col("group")))
-    rows = rows.join(F.broadcast(alone), "group", "left").join(F.broadcast(bundled), "bundle", "left")
-    rows = rows.select("doc_id", "size", "text_crc32", F.coalesce("alone", "bundled").alias("shard"))
+    n = rows.count()
+    rows = _with_shard(rows, F.col("group"), _place_groups(rows.select("group", "size"), shards))
 
     place = shuffle_place("doc_id", "text_crc32")
     slices = max(1, -(-n // (shards * rows_per_slice)))
