@@ -33,7 +33,8 @@ CLASSES = FREQUENT + SHARED
 DIMENSIONS = 24
 SMOOTHING = 0.1
 HELD_OUT_PART = 10
-DOCS_PER_BLOCK = 8_000
+DOCS_PER_BLOCK = 4_000
+DOCS_AT_ONCE = 1_000
 END = b"\n"  # the end of a text, as no word holds a line break
 
 
@@ -101,11 +102,13 @@ def _triples(batches: Iterator[pd.DataFrame], frequent: np.ndarray, end: int) ->
     """How often each class follows each context in one task's training documents."""
     seen = np.zeros(CLASSES**3, np.int64)
     for batch in batches:
-        vocabulary = Vocabulary()
-        rows = [vocabulary.tokens(text) for text in batch["text"][~batch["held_out"]]]
-        classes = _classes(vocabulary, vocabulary.hashes(), frequent)
-        for row in rows:
-            np.add.at(seen, _contexts(classes[row], end) * CLASSES + classes[row], 1)
+        texts = batch["text"][~batch["held_out"]]
+        for start in range(0, len(texts), DOCS_AT_ONCE):
+            vocabulary = Vocabulary()
+            rows = [vocabulary.tokens(text) for text in texts[start : start + DOCS_AT_ONCE]]
+            classes = _classes(vocabulary, vocabulary.hashes(), frequent)
+            for row in rows:
+                np.add.at(seen, _contexts(classes[row], end) * CLASSES + classes[row], 1)
     found = np.flatnonzero(seen)
     yield pd.DataFrame({"triple": found, "n": seen[found]})
 
