@@ -9,7 +9,6 @@ from roadstar.functions.time import calendar_parts, count_hour, utc_date
 from roadstar.operators.keys import dense_key
 from roadstar.plans.sql_parts import GEOGRAPHY_SQL, STAR_SQL, VEHICLE_VALUES_SQL
 from roadstar.schemas import VEHICLES
-from roadstar.sources.raw import RawInputs
 
 
 def dim_vehicle(spark: SparkSession, count_columns: list[str] | None = None) -> DataFrame:
@@ -82,32 +81,6 @@ def dim_time_keyed(counts: DataFrame) -> DataFrame:
     )
 
 
-def load_dim_vehicle(spark: SparkSession, location: str) -> DataFrame:
-    """The vehicle list, checked against the count table's column names (no rows are read)."""
-    return dim_vehicle(spark, RawInputs.at(spark, location).counts().columns)
-
-
-def load_dim_geography(spark: SparkSession, location: str) -> DataFrame:
-    inputs = RawInputs.at(spark, location)
-    return dim_geography(inputs.authorities(), inputs.regions())
-
-
-def load_dim_roads(spark: SparkSession, location: str) -> DataFrame:
-    return dim_roads(RawInputs.at(spark, location).counts())
-
-
-def load_dim_roads_ranked(spark: SparkSession, location: str) -> DataFrame:
-    return dim_roads_ranked(RawInputs.at(spark, location).counts())
-
-
-def load_dim_time(spark: SparkSession, location: str) -> DataFrame:
-    return dim_time(RawInputs.at(spark, location).counts())
-
-
-def load_dim_time_keyed(spark: SparkSession, location: str) -> DataFrame:
-    return dim_time_keyed(RawInputs.at(spark, location).counts())
-
-
 DIM_VEHICLE_SQL = f"""
 SELECT CAST(id AS INTEGER) AS id, vehicle_type, vehicle_category, has_engine
 FROM (VALUES {VEHICLE_VALUES_SQL}) v(id, vehicle_type, vehicle_category, has_engine)

@@ -77,9 +77,9 @@ def facts(counts: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, carry: li
     A count row pairs with every d_roads row of its category (a category seen
     with two road types doubles its facts; a NULL category gives none) and
     with each vehicle. NULL, zero and negative counts are kept; facts are
-    never deduplicated; weather_id is NULL. The road lookup is a join against
-    a small dimension and the unpivot a single Expand, so apart from the
-    dimension's own aggregation no count row is shuffled. Columns named in
+    never deduplicated; weather_id is NULL. The unpivot is a single Expand, and
+    no count row is shuffled if ``d_roads`` is measured (see ``session.measured``)
+    and small. Columns named in
     ``carry`` are passed through after the fact columns.
     """
     staged = counts.select(count_hour().alias("timestamp"), AUTHORITY, "road_category", *COUNT_COLUMNS, *carry)
@@ -128,24 +128,6 @@ def load_stage_counts(spark: SparkSession, location: str) -> DataFrame:
     return stage_counts(RawInputs.at(spark, location).counts())
 
 
-def load_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The no-weather fact table built from an input location."""
-    from roadstar.plans.dimensions import dim_roads, dim_vehicle
-
-    counts = RawInputs.at(spark, location).counts()
-    return facts(counts, dim_roads(counts), dim_vehicle(spark, counts.columns))
-
-
-def load_facts_with_weather(spark: SparkSession, location: str) -> DataFrame:
-    """The weather-attached fact table built from an input location."""
-    from roadstar.plans.dimensions import dim_roads, dim_vehicle
-    from roadstar.plans.weather import dim_weather
-
-    inputs = RawInputs.at(spark, location)
-    counts, lines = inputs.counts(), inputs.weather_lines()
-    return facts_with_weather(counts, lines, dim_roads(counts), dim_vehicle(spark, counts.columns), dim_weather(lines))
-
-
 STAGE_COUNTS_SQL = f"""
 SELECT count_point_id, direction_of_travel, {COUNT_HOUR_SQL} AS timestamp, local_authoirty_ons_code,
        road_category, road_type, {", ".join(COUNT_COLUMNS)}, shard

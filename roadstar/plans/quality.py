@@ -14,7 +14,7 @@ from roadstar.plans.dimensions import dim_geography, dim_roads, dim_vehicle
 from roadstar.plans.facts import AUTHORITY, facts
 from roadstar.plans.sql_parts import COUNT_HOUR_SQL, GEOGRAPHY_SQL, HGV_SUM_SQL, MOTOR_SUM_SQL, STAR_SQL
 from roadstar.schemas import COUNT_COLUMNS, TRAFFIC_COUNTS, VEHICLES
-from roadstar.session import scratch_path
+from roadstar.session import measured, scratch_path
 from roadstar.sources.raw import RawInputs
 
 LATENESS_DAYS = 30
@@ -211,7 +211,7 @@ def late_count_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def facts_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     counts = RawInputs.at(spark, location).counts()
-    roads = dim_roads(counts)
+    roads = measured(dim_roads(counts))
     return reconcile_facts(counts, roads, facts(counts, roads, dim_vehicle(spark, counts.columns)))
 
 

@@ -3,8 +3,8 @@
 Each report joins facts to two or three dimensions and sums vehicle counts
 (NULLs skipped, NULL when every count is NULL). Facts with a NULL timestamp
 drop out at the time join. The vehicle dimension is a literal list of eleven
-rows and is broadcast; the other dimensions are small aggregates that adaptive
-execution broadcasts once their size is measured, or shuffles beyond that.
+rows and is broadcast; the other dimensions are computed and measured first, so
+that Spark knows whether to broadcast them, and shuffles them beyond that.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.functions.time import axle_class, season
-from roadstar.plans.sql_parts import STAR_SQL
+from roadstar.plans.sql_parts import COUNT_HOUR_SQL
 from roadstar.plans.star import Star
 from roadstar.sources.raw import RawInputs
 
@@ -78,37 +78,46 @@ def report_two_wheelers_by_season(spark: SparkSession, location: str) -> DataFra
     return two_wheelers_by_season(s.f_facts(), s.d_vehicle(), s.d_time())
 
 
+# Each statement sums vehicle columns of the raw counts. A category seen with several
+# road types has its counts that many times, and counts without an hour or category none.
+PLACED_COUNTS_SQL = f"""
+placed AS (
+  SELECT {COUNT_HOUR_SQL} AS counted_at, types.copies, traffic_counts.*
+  FROM traffic_counts
+  JOIN (SELECT road_category, count(DISTINCT coalesce(road_type, chr(0))) AS copies FROM traffic_counts GROUP BY ALL) types
+    USING (road_category)
+  WHERE {COUNT_HOUR_SQL} IS NOT NULL
+)
+"""
+
 MOTORCYCLES_BY_ROAD_YEAR_SQL = f"""
-WITH {STAR_SQL}
-SELECT d_roads.road_category, CAST(sum(f_facts.vehicle_count) AS BIGINT) AS total_vehicles, d_time.year
-FROM f_facts
-  JOIN d_vehicle ON f_facts.vehicle_id = d_vehicle.id
-  JOIN d_time ON f_facts.timestamp = d_time.timestamp
-  JOIN d_roads ON f_facts.road_category = d_roads.id
-WHERE d_vehicle.id = 2
-GROUP BY d_time.year, d_roads.road_category
+WITH {PLACED_COUNTS_SQL}
+SELECT road_category, sum(copies * two_wheeled_motor_vehicles)::BIGINT AS total_vehicles, year(counted_at)::INTEGER AS year
+FROM placed GROUP BY ALL
 """
 
+
+def _hgv_total(axes: str, columns: str) -> str:
+    sums = ", ".join(f"sum(copies * {c})" for c in columns.split())
+    return f"SELECT list_sum([{sums}])::BIGINT AS total_vehicles, hour(counted_at)::INTEGER AS hour, '{axes}' AS axes FROM placed GROUP BY ALL"
+
+
 HGV_BY_HOUR_AXLES_SQL = f"""
-WITH {STAR_SQL}
-SELECT CAST(sum(f_facts.vehicle_count) AS BIGINT) AS total_vehicles, d_time.hour,
-  CASE WHEN d_vehicle.vehicle_type IN ('hgvs_2_rigid_axle', 'hgvs_3_rigid_axle', 'hgvs_3_or_4_articulated_axle')
-       THEN 'less_than_4' ELSE 'more_than_4' END AS axes
-FROM f_facts
-  JOIN d_vehicle ON f_facts.vehicle_id = d_vehicle.id
-  JOIN d_time ON f_facts.timestamp = d_time.timestamp
-WHERE d_vehicle.vehicle_category = 'hgvs'
-GROUP BY d_time.hour, axes
+WITH {PLACED_COUNTS_SQL}
+{_hgv_total("less_than_4", "hgvs_2_rigid_axle hgvs_3_rigid_axle hgvs_3_or_4_articulated_axle")}
+UNION ALL
+{_hgv_total("more_than_4", "hgvs_4_or_more_rigid_axle hgvs_5_articulated_axle hgvs_6_articulated_axle")}
 """
 
 TWO_WHEELERS_BY_SEASON_SQL = f"""
-WITH {STAR_SQL}
-SELECT d_vehicle.vehicle_type, CAST(sum(f_facts.vehicle_count) AS BIGINT) AS total_vehicles,
-  CASE WHEN d_time.month IN (12, 1, 2) THEN 'winter' WHEN d_time.month IN (3, 4, 5) THEN 'spring'
-       WHEN d_time.month IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season
-FROM f_facts
-  JOIN d_vehicle ON f_facts.vehicle_id = d_vehicle.id
-  JOIN d_time ON f_facts.timestamp = d_time.timestamp
-WHERE d_vehicle.id IN (1, 2)
-GROUP BY season, d_vehicle.vehicle_type
+WITH {PLACED_COUNTS_SQL},
+seasonal AS (
+  SELECT ['winter', 'spring', 'summer', 'autumn'][(month(counted_at) % 12) // 3 + 1] AS season,
+         sum(copies * pedal_cycles)::BIGINT AS pedal_cycles,
+         sum(copies * two_wheeled_motor_vehicles)::BIGINT AS two_wheeled_motor_vehicles
+  FROM placed GROUP BY ALL
+)
+SELECT 'pedal_cycles' AS vehicle_type, pedal_cycles AS total_vehicles, season FROM seasonal
+UNION ALL
+SELECT 'two_wheeled_motor_vehicles', two_wheeled_motor_vehicles, season FROM seasonal
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from roadstar.plans.dimensions import dim_geography, dim_roads, dim_time, dim_vehicle
 from roadstar.plans.facts import facts, facts_with_weather
 from roadstar.plans.weather import dim_weather
+from roadstar.session import measured
 from roadstar.sources.raw import RawInputs
 
 
@@ -34,13 +35,13 @@ class Star:
         return self._get("d_vehicle", lambda: dim_vehicle(self.inputs.spark, self.counts().columns))
 
     def d_roads(self) -> DataFrame:
-        return self._get("d_roads", lambda: dim_roads(self.counts()))
+        return self._get("d_roads", lambda: measured(dim_roads(self.counts())))
 
     def d_time(self) -> DataFrame:
-        return self._get("d_time", lambda: dim_time(self.counts()))
+        return self._get("d_time", lambda: measured(dim_time(self.counts())))
 
     def d_weather(self) -> DataFrame:
-        return self._get("d_weather", lambda: dim_weather(self.weather_lines()))
+        return self._get("d_weather", lambda: measured(dim_weather(self.weather_lines())))
 
     def d_geography(self) -> DataFrame:
         return self._get("d_geography", lambda: dim_geography(self.inputs.authorities(), self.inputs.regions()))

@@ -60,11 +60,6 @@ def quarantine_weather_lines(spark: SparkSession, location: str) -> DataFrame:
     return quarantine_lines(RawInputs.at(spark, location).weather_lines())
 
 
-def load_dim_weather(spark: SparkSession, location: str) -> DataFrame:
-    """The weather dimension built from the log at an input location."""
-    return dim_weather(RawInputs.at(spark, location).weather_lines())
-
-
 PARSE_WEATHER_LOG_SQL = f"""
 WITH {PARSED_LINES_SQL}
 SELECT line_id, region, date, time, conditions, timestamp FROM parsed_reports

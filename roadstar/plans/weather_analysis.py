@@ -21,6 +21,7 @@ from roadstar.plans.sql_parts import (
 )
 from roadstar.plans.star import Star
 from roadstar.plans.weather import usable_reports
+from roadstar.session import measured
 from roadstar.sources.raw import RawInputs
 
 TOLERANCE_SECONDS = 3 * 3600
@@ -53,7 +54,8 @@ def unmatched_counts(counts: DataFrame, lines: DataFrame) -> DataFrame:
     Reasons in order: null_timestamp, null_authority, no_report (no usable
     report of the authority at any distance), no_road (NULL road category).
     """
-    reporting = usable_reports(lines).select(F.col("region").alias(AUTHORITY)).distinct().withColumn("_reports", F.lit(True))
+    reporting = measured(usable_reports(lines).select(F.col("region").alias(AUTHORITY)).distinct())
+    reporting = reporting.withColumn("_reports", F.lit(True))
     rows = counts.select("shard", AUTHORITY, "road_category", count_hour().alias("timestamp"))
     tagged = rows.join(reporting, AUTHORITY, "left").withColumn(
         "reason",

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-
-        return f"{root}/{name}-{uuid.uuid4().hex}"
-    base = root[len("file:") :] if root.startswith("file:") else root
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
 def local_session(app_name: str = "roadstar", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -68,6 +62,18 @@ def local_session(app_name: str = "roadstar", cores: int | str = "*", shuffle_pa
     return spark
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Compute a small frame once and keep it, so that joins are planned by its true size.
+
+    Spark guesses the size of a derived table from what it was derived from: a
+    dimension of a few rows would count as large as all rows it was found in, and
+    those rows would be shuffled to meet it.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame to the checkpoint folder and continue from the written copy.
 

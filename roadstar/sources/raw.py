@@ -32,8 +32,15 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One raw table, read with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(location, name))
+    """One raw table, read with its declared schema; fails if the table lacks a declared column."""
+    path = table_path(location, name)
+    _require(RAW_TABLES[name].fieldNames(), spark.read.parquet(path).columns, path)
+    return spark.read.schema(RAW_TABLES[name]).parquet(path)
+
+
+def _require(columns: list[str], present: list[str], path: str) -> None:
+    if missing := [c for c in columns if c not in present]:
+        raise ValueError(f"{path}: columns {missing} are missing")
 
 
 @dataclass
@@ -70,10 +77,10 @@ def read_count_shards(
     """Read one count file per shard with a declared schema and union by name.
 
     ``paths`` maps a shard name to its file. Columns are bound by header name,
-    so a shard whose columns are reordered yields the same rows; optional
-    descriptive columns a file lacks come back NULL; a count column holding
-    non-integer text fails the read instead of becoming NULL. The shard name is
-    kept in a ``shard`` column.
+    so a shard whose columns are reordered yields the same rows; a file that
+    lacks a column (other than ``shard``) fails, as does a count column holding
+    text that is no integer. The shard name is kept
+    in a ``shard`` column.
     """
     frames = []
     declared = {f.name: f for f in schema.fields}
@@ -84,6 +91,7 @@ def read_count_shards(
             unknown = [c for c in header if c not in declared]
             if unknown:
                 raise ValueError(f"{path}: columns {unknown} are not in the declared schema")
+            _require([c for c in declared if c != "shard"], header, path)
             file_schema = T.StructType([declared[c] for c in header])
             df = (
                 spark.read.option("header", True)
@@ -93,13 +101,7 @@ def read_count_shards(
                 .csv(path)
             )
         else:
+            _require([c for c in declared if c != "shard"], spark.read.format(file_format).load(path).columns, path)
             df = spark.read.format(file_format).schema(schema).load(path)
-        df = df.withColumn("shard", F.lit(shard))
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
-        df = df.select(
-            *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-        if missing and any(m in ("count_date", "hour", "local_authoirty_ons_code", "road_category") for m in missing):
-            raise ValueError(f"{path}: required columns {missing} are missing")
-        frames.append(df)
+        frames.append(df.withColumn("shard", F.lit(shard)).select(*schema.fieldNames()))
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadstar.functions.counts import motor_sum
 from roadstar.functions.time import count_hour
@@ -74,23 +75,26 @@ def read_stream_facts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_dedupe_counts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "1 day", files_per_trigger: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Drop rows identical in every column to an earlier-arrived row.
+    """Drop rows identical in every column to an earlier-arrived row, however late they come.
 
-    A repeat of a delivered file carries the same ``received_at``, so
-    deduplication state is kept per delivery instant and released by a
-    watermark on ``received_at`` once the stream has moved ``delay`` past it;
-    the state stays bounded however long the stream runs. Rows must arrive
-    in delivery order, as the landing folder delivers them.
+    A repeat carries the same ``received_at``, so each batch is compared with the
+    stored rows of earlier batches from the same span of delivery instants; file
+    statistics skip the rest. Nothing is kept in memory between batches.
     """
-    stream = count_stream(spark, source, files_per_trigger).withWatermark("received_at", delay)
-    distinct = stream.dropDuplicates(TRAFFIC_COUNTS.fieldNames())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        batch = batch.distinct().persist()
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        stored = _read_or_empty(batch.sparkSession, output, StructType([*TRAFFIC_COUNTS.fields, StructField("batch", LongType())]))
+        stored = stored.where(F.col("batch") < batch_id)
+        # Rows without a delivery instant can only repeat each other.
+        stored = stored.where(F.col("received_at").isNull() | F.col("received_at").between(F.lit(first), F.lit(last)))
+        batch.subtract(stored.select(*batch.columns)).write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        batch.unpersist()
 
-    return _start(distinct, write, checkpoint, "dedupe_counts")
+    return _start(count_stream(spark, source, files_per_trigger), write, checkpoint, "dedupe_counts")
 
 
 def start_hourly_totals(
@@ -104,12 +108,13 @@ def start_hourly_totals(
     """Hourly motor totals per authority, each hour emitted once final; late rows set aside.
 
     A row is late when the largest count hour among rows delivered strictly
-    before it exceeds its own count hour by more than ``lateness_days``. That
-    largest hour (the high-water mark) is carried from batch to batch in
-    ``<output>/high_water`` and read per delivery instant inside a batch. Late
+    before it exceeds its own count hour by more than ``lateness_days``. What
+    that needs is carried from batch to batch in ``<output>/high_water``: the last
+    delivery instant, the largest hour before it and the largest hour at it, so a
+    delivery that spans two batches is judged as one. Late
     rows go to ``<output>/late``. Non-late rows are summed per (authority,
-    hour) into ``<output>/partials``. An hour h is final once the high-water
-    mark exceeds h by more than the lateness, since every later row for h
+    hour) into ``<output>/partials``. An hour h is final once the largest hour
+    before the last instant exceeds h by more than the lateness, since every later row for h
     would be late; each batch emits the hours that became final during it to
     ``<output>/final``, reading only the months those hours fall in.
     """
@@ -117,13 +122,13 @@ def start_hourly_totals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        carried = _carried_high_water(session, output, batch_id)
+        last, before, at = _carried_high_water(session, output, batch_id)
         rows = batch.withColumn("window_start", count_hour()).where(F.col("window_start").isNotNull())
         rows = rows.withColumn("_us", F.unix_micros("window_start")).persist()
         bounds = max_before(rows, "received_at", "_us", "_before")
         tagged = rows.join(bounds, "received_at")
-        if carried is not None:
-            tagged = tagged.withColumn("_before", F.greatest(F.col("_before"), F.lit(carried)))
+        carried = F.when(F.unix_micros("received_at") > F.lit(last), F.greatest(F.lit(before), F.lit(at))).otherwise(F.lit(before))
+        tagged = tagged.withColumn("_before", F.greatest(F.col("_before"), carried.cast("long")))
         late = F.coalesce(F.col("_before") - F.col("_us") > F.lit(limit), F.lit(False))
         tagged = tagged.withColumn("_late", late)
         tagged.where(F.col("_late")).drop("_us", "_before", "_late").write.mode("overwrite").parquet(
@@ -144,16 +149,21 @@ def start_hourly_totals(
             .partitionBy("month", "batch")
             .parquet(f"{output}/partials")
         )
-        now = rows.agg(F.max("_us")).first()[0]
-        high = now if carried is None else carried if now is None else max(now, carried)
-        session.createDataFrame([(high,)], "_us long").write.mode("overwrite").parquet(
+        carried_before = before
+        instant = F.unix_micros("received_at")
+        now = max((x for x in (last, rows.agg(F.max(instant)).first()[0]) if x is not None), default=None)
+        if now != last:
+            last, before, at = now, _largest(before, at), None
+        own_before, own_at = rows.agg(F.max(F.when(instant < now, F.col("_us"))), F.max(F.when(instant == now, F.col("_us")))).first()
+        before, at = _largest(before, own_before), _largest(at, own_at)
+        session.createDataFrame([(last, before, at)], HIGH_WATER).write.mode("overwrite").parquet(
             _batch_path(f"{output}/high_water", batch_id)
         )
         rows.unpersist()
-        if high is None:
+        if before is None:
             return
-        lo = None if carried is None else carried - limit
-        hi = high - limit
+        lo = None if carried_before is None else carried_before - limit
+        hi = before - limit
         if lo is not None and lo >= hi:
             return
         final = _partial_sums(session, output, lo, hi, batch_id)
@@ -163,6 +173,7 @@ def start_hourly_totals(
 
 
 PARTIALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint, month date, batch long"
+HIGH_WATER = "last long, before long, at long"
 TOTALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint"
 
 
@@ -194,21 +205,23 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def _carried_high_water(spark: SparkSession, output: str, batch_id: int):
-    """Largest count hour (micros) over the batches before ``batch_id``."""
-    if batch_id == 0:
-        return None
-    marks = _read_or_empty(spark, f"{output}/high_water", "_us long, batch long")
-    return marks.where(F.col("batch") < batch_id).agg(F.max("_us")).first()[0]
+def _largest(*values: int | None) -> int | None:
+    return max((v for v in values if v is not None), default=None)
+
+
+def _carried_high_water(spark: SparkSession, output: str, batch_id: int) -> tuple[int | None, int | None, int | None]:
+    """The last delivery instant before this batch, the largest count hour before it and at it (micros)."""
+    marks = _read_or_empty(spark, f"{output}/high_water", HIGH_WATER + ", batch long") if batch_id else None
+    row = marks.where(F.col("batch") < batch_id).orderBy(F.desc("batch")).first() if marks else None
+    return (row["last"], row["before"], row["at"]) if row else (None, None, None)
 
 
 def read_hourly_totals(spark: SparkSession, output: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Every hour's total: those emitted as final, plus hours still open at the end of the stream."""
     final = _read_or_empty(spark, f"{output}/final", TOTALS + ", batch long").select(*[c.split()[0] for c in TOTALS.split(", ")])
-    high = _read_or_empty(spark, f"{output}/high_water", "_us long, batch long").agg(F.max("_us")).first()[0]
-    if high is None:
-        return final
-    still_open = _partial_sums(spark, output, high - lateness_days * 86_400_000_000, None, None)
+    high = _read_or_empty(spark, f"{output}/high_water", HIGH_WATER + ", batch long").agg(F.max("before")).first()[0]
+    from_hour = None if high is None else high - lateness_days * 86_400_000_000
+    still_open = _partial_sums(spark, output, from_hour, None, None)
     return final.unionByName(still_open)
 
 

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from roadstar.plans import dimensions, facts, reports, weather
+from roadstar.plans import dimensions, facts, loads, reports, weather
 from tests.compare import assert_same_rows, duck
 
 CASES = [
-    (dimensions.load_dim_vehicle, dimensions.DIM_VEHICLE_SQL),
-    (dimensions.load_dim_geography, dimensions.DIM_GEOGRAPHY_SQL),
-    (dimensions.load_dim_roads, dimensions.DIM_ROADS_SQL),
-    (dimensions.load_dim_roads_ranked, dimensions.DIM_ROADS_RANKED_SQL),
-    (dimensions.load_dim_time, dimensions.DIM_TIME_SQL),
-    (dimensions.load_dim_time_keyed, dimensions.DIM_TIME_KEYED_SQL),
-    (weather.load_dim_weather, weather.DIM_WEATHER_SQL),
+    (loads.load_dim_vehicle, dimensions.DIM_VEHICLE_SQL),
+    (loads.load_dim_geography, dimensions.DIM_GEOGRAPHY_SQL),
+    (loads.load_dim_roads, dimensions.DIM_ROADS_SQL),
+    (loads.load_dim_roads_ranked, dimensions.DIM_ROADS_RANKED_SQL),
+    (loads.load_dim_time, dimensions.DIM_TIME_SQL),
+    (loads.load_dim_time_keyed, dimensions.DIM_TIME_KEYED_SQL),
+    (loads.load_dim_weather, weather.DIM_WEATHER_SQL),
     (weather.parse_weather_log, weather.PARSE_WEATHER_LOG_SQL),
     (weather.quarantine_weather_lines, weather.QUARANTINE_WEATHER_LINES_SQL),
     (facts.load_stage_counts, facts.STAGE_COUNTS_SQL),
-    (facts.load_facts, facts.FACTS_SQL),
-    (facts.load_facts_with_weather, facts.FACTS_WITH_WEATHER_SQL),
+    (loads.load_facts, facts.FACTS_SQL),
+    (loads.load_facts_with_weather, facts.FACTS_WITH_WEATHER_SQL),
     (reports.report_motorcycles_by_road_year, reports.MOTORCYCLES_BY_ROAD_YEAR_SQL),
     (reports.report_hgv_by_hour_axles, reports.HGV_BY_HOUR_AXLES_SQL),
     (reports.report_two_wheelers_by_season, reports.TWO_WHEELERS_BY_SEASON_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from roadstar.plans import warehouse as wh
+from roadstar.plans import loads, warehouse as wh
 from roadstar.schemas import WAREHOUSE_COLUMNS
 from roadstar.sources import catalog
 from tests.compare import assert_same_rows, duck, rows_of_spark
@@ -72,7 +72,7 @@ def test_prototype_tables_reload(spark, sf001):
     from roadstar.plans.dimensions import DIM_ROADS_RANKED_SQL, DIM_TIME_KEYED_SQL
 
     for _ in range(2):
-        roads = wh.reload_prototype_roads(spark, sf001, "wh_proto")
-        times = wh.reload_prototype_time(spark, sf001, "wh_proto")
+        roads = loads.load_dim_roads_ranked(spark, sf001, "wh_proto")
+        times = loads.load_dim_time_keyed(spark, sf001, "wh_proto")
     assert_same_rows(roads, duck(sf001), DIM_ROADS_RANKED_SQL)
     assert_same_rows(times, duck(sf001), DIM_TIME_KEYED_SQL)
