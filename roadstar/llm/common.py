@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows that one task orders by itself when totals run over a whole table.
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 
 # Ids that are sent to every executor (about 16 MB); longer lists are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
