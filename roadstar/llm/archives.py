@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm.common import table
@@ -170,28 +170,33 @@ def write_archives(pages: DataFrame, folder: str, pages_per_file: int = PAGES_PE
     named = materialize(pages.select("page_id", digest("html").alias("digest")))
     # Pre-aggregated, so a payload shared by very many pages is one row per task here.
     first = named.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
-    revisits = named.join(first, "digest").where("page_id < response").select("page_id", "response").distinct()
+    revisits = named.join(first, "digest").where("page_id < response").select(F.col("page_id").alias("visit"), "response").distinct()
     n = max(1, -(-named.count() // pages_per_file))
-    files = F.pmod(F.xxhash64("page_id"), F.lit(n)).cast("int")
-    dealt = pages.select("page_id", "url", "html").where("page_id IS NOT NULL").join(revisits, "page_id", "left")
 
-    def write(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+    def file_of(page_id: str) -> Column:
+        return F.pmod(F.xxhash64(page_id), F.lit(n)).cast("int").alias("file")
+
+    revisits = revisits.select("visit", "response", file_of("visit"))
+    dealt = pages.select("page_id", "url", "html", file_of("page_id")).where("page_id IS NOT NULL")
+
+    def write(key: tuple[int], group: pd.DataFrame, revisits: pd.DataFrame) -> pd.DataFrame:
         store, base = fs.FileSystem.from_uri(folder)
         name = f"pages-{key[0]:06d}.warc.gz"
         group = group.sort_values(["page_id", "html"])
+        refers = dict(zip(revisits["visit"], revisits["response"], strict=True))
 
         def records(out) -> None:
-            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1, mtime=0) as stream:
-                for page_id, url, html, response in group[["page_id", "url", "html", "response"]].itertuples(index=False):
+            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=6, mtime=0) as stream:
+                for page_id, url, html in group[["page_id", "url", "html"]].itertuples(index=False):
                     payload = (html or "").encode("utf-8", "surrogatepass")
-                    refers_to = None if pd.isna(response) else int(response)
-                    stream.write(format_record(page_record(page_id, url, payload, payload_digest(payload), refers_to)))
+                    stream.write(format_record(page_record(page_id, url, payload, payload_digest(payload), refers.get(page_id))))
 
         store.create_dir(f"{base}/whole", recursive=True)
         _replace(store, f"{base}/whole/{name}", records)
         return pd.DataFrame({"path": [name]})
 
-    return dealt.withColumn("file", files).groupBy("file").applyInPandas(write, "path string")
+    # Pages move once: what each file's pages refer to is brought to them.
+    return dealt.groupBy("file").cogroup(revisits.groupBy("file")).applyInPandas(write, "path string")
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
