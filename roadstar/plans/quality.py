@@ -15,7 +15,7 @@ from roadstar.plans.facts import AUTHORITY, facts
 from roadstar.plans.sql_parts import COUNT_HOUR_SQL, GEOGRAPHY_SQL, HGV_SUM_SQL, MOTOR_SUM_SQL, STAR_SQL
 from roadstar.schemas import COUNT_COLUMNS, TRAFFIC_COUNTS, VEHICLES
 from roadstar.session import measured, scratch_path
-from roadstar.sources.raw import RawInputs
+from roadstar.sources.raw import RawInputs, table_path
 
 LATENESS_DAYS = 30
 
@@ -298,3 +298,50 @@ SELECT coalesce(s.local_authoirty_ons_code, f.local_authoirty_ons_code) AS local
 FROM source s FULL OUTER JOIN fact f
   ON s.local_authoirty_ons_code IS NOT DISTINCT FROM f.local_authoirty_ons_code AND s.vehicle_id = f.vehicle_id
 """
+
+
+def region_changes(authorities: DataFrame, issues: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each region of every authority that its listings place in two regions or more.
+
+    ``authorities`` are the present files and ``issues`` the yearly ones. Facts
+    find their geography by authority alone, so each of the regions would receive
+    all the counts given beside it.
+    """
+    pair = ["local_authority_ons_code", "region_ons_code"]
+    issued = issues.select(*pair, "issued_at", F.lit(False).alias("_now"))
+    listed = issued.unionByName(authorities.select(*pair, F.lit(None).cast("timestamp").alias("issued_at"), F.lit(True).alias("_now")))
+    pairs = listed.where("region_ons_code IS NOT NULL").groupBy(*pair).agg(
+        F.min("issued_at").alias("first_issued"), F.max("issued_at").alias("last_issued"), F.max("_now").alias("in_current")
+    )
+    moved = pairs.groupBy(pair[0]).count().where("count > 1").select(pair[0])
+    per_code = counts.groupBy(F.col("local_authoirty_ons_code").alias(pair[0])).agg(
+        F.count("*").alias("_rows"), F.sum("all_motor_vehicles").alias("_motor")
+    )
+    return pairs.join(moved, pair[0]).join(per_code, pair[0], "left").select(
+        *[*pair, "first_issued", "last_issued", "in_current"],
+        F.coalesce("_rows", F.lit(0)).alias("count_rows"),
+        F.coalesce("_motor", F.lit(0)).cast("bigint").alias("motor_vehicles"),
+    )
+
+
+def authority_region_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Authorities whose region differs between files or issues, with the counts at stake."""
+    inputs = RawInputs.at(spark, location)
+    issues = spark.read.parquet(table_path(location, "authority_files"))
+    return region_changes(inputs.authorities(), issues, inputs.counts())
+
+
+AUTHORITY_REGION_CHANGES_SQL = """
+WITH listed AS (
+  SELECT local_authority_ons_code AS code, region_ons_code AS region, issued_at, false AS now FROM authority_files
+  UNION ALL SELECT local_authority_ons_code, region_ons_code, NULL, true FROM authorities
+)
+SELECT code AS local_authority_ons_code, region AS region_ons_code, min(issued_at) AS first_issued,
+       max(issued_at) AS last_issued, bool_or(now) AS in_current,
+       (SELECT count(*) FROM traffic_counts t WHERE t.local_authoirty_ons_code = code) AS count_rows,
+       (SELECT coalesce(sum(all_motor_vehicles), 0)::BIGINT FROM traffic_counts t WHERE t.local_authoirty_ons_code = code) AS motor_vehicles
+FROM listed
+WHERE region IS NOT NULL
+  AND code IN (SELECT code FROM listed GROUP BY code HAVING count(DISTINCT region) > 1)
+GROUP BY code, region
+"""

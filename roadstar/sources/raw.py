@@ -10,7 +10,6 @@ directly; regional CSV deliveries are read shard by shard with
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,11 +23,7 @@ from roadstar.session import use_utc
 
 def table_path(location: str, name: str) -> str:
     """Path of a raw table below an input location."""
-    base = location.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return f"{location.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

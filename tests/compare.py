@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ["traffic_counts", "weather_log", "authorities", "regions"]
+RAW_TABLES = ["traffic_counts", "weather_log", "authorities", "regions", "authority_files"]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadstar.plans import dimensions, facts, loads, reports, weather
+from roadstar.plans import dimensions, facts, loads, quality, reports, warehouse, weather
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (loads.load_facts_with_weather, facts.FACTS_WITH_WEATHER_SQL),
     (reports.report_motorcycles_by_road_year, reports.MOTORCYCLES_BY_ROAD_YEAR_SQL),
     (reports.report_hgv_by_hour_axles, reports.HGV_BY_HOUR_AXLES_SQL),
+    (warehouse.run_stored_warehouse_reports, warehouse.RUN_STORED_WAREHOUSE_REPORTS_SQL),
+    (quality.authority_region_changes, quality.AUTHORITY_REGION_CHANGES_SQL),
     (reports.report_two_wheelers_by_season, reports.TWO_WHEELERS_BY_SEASON_SQL),
 ]
 
