@@ -225,39 +225,6 @@ def busiest_points(counts: DataFrame, top: int = 20) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "count_point_id", "mean_motor_vehicles", "rows")
 
 
-HISTORY_ATTRIBUTES = [AUTHORITY, "road_name", "road_category", "road_type", "link_length_km"]
-
-
-def point_history(counts: DataFrame) -> DataFrame:
-    """Periods in which a count point's descriptive attributes stay the same.
-
-    Per point and UTC date the attributes of the latest delivery win, then the
-    smallest tuple; a period is a maximal run of the point's counted dates with
-    equal attributes (NULLs equal).
-    """
-    rows = counts.where(F.col("count_date").isNotNull()).withColumn("_day", utc_date("count_date"))
-    per_day = rows.groupBy("count_point_id", "_day").agg(
-        F.min(F.struct((-F.unix_micros("received_at")).alias("_late"), *HISTORY_ATTRIBUTES)).alias("_pick")
-    )
-    attrs = F.struct(*[F.col(f"_pick.{a}").alias(a) for a in HISTORY_ATTRIBUTES])
-    by_point = Window.partitionBy("count_point_id").orderBy("_day")
-    flagged = per_day.withColumn("_attrs", attrs).withColumn(
-        "_new", F.when(F.lag("_attrs").over(by_point).eqNullSafe(F.col("_attrs")), 0).otherwise(1)
-    )
-    periods = flagged.withColumn("_period", F.sum("_new").over(by_point.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = periods.groupBy("count_point_id", "_period").agg(
-        F.min("_day").alias("valid_from"), F.first("_attrs").alias("_attrs")
-    )
-    nxt = F.lead("valid_from").over(Window.partitionBy("count_point_id").orderBy("valid_from"))
-    return starts.select(
-        "count_point_id",
-        "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        *[F.col(f"_attrs.{a}").alias(a) for a in HISTORY_ATTRIBUTES],
-    )
-
-
 def denormalize(f_facts: DataFrame, d_time: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, d_geography: DataFrame) -> DataFrame:
     """Every fact with its time, road, vehicle and geography attributes in one wide row."""
     roads = d_roads.select(F.col("id").alias("_road_id"), F.col("road_category").alias("_category"), "road_type")
@@ -401,14 +368,6 @@ def busiest_count_points(spark: SparkSession, location: str) -> DataFrame:
     return busiest_points(RawInputs.at(spark, location).counts())
 
 
-def count_point_history(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """The count-point history, merged delivery by delivery into a stored history table."""
-    from roadstar.plans.incremental import merge_point_history
-
-    counts = RawInputs.at(spark, location).counts()
-    return merge_point_history(spark, counts, root or scratch_path(spark, "point-history"))
-
-
 def denormalized_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The wide fact table, written partitioned by year and read back."""
     s = Star(RawInputs.at(spark, location))
@@ -611,31 +570,3 @@ FROM f_facts f JOIN d_time t ON f.timestamp = t.timestamp JOIN d_roads r ON f.ro
 JOIN d_vehicle v ON f.vehicle_id = v.id
 LEFT JOIN d_geography g ON f.local_authoirty_ons_code = g.local_authority_ons_code
 """
-
-_HISTORY_COLS = ["local_authoirty_ons_code", "road_name", "road_category", "road_type", "link_length_km"]
-
-COUNT_POINT_HISTORY_SQL = f"""
-WITH pick AS (
-  SELECT count_point_id, CAST(count_date AS DATE) AS d, {", ".join(_HISTORY_COLS)}
-  FROM traffic_counts WHERE count_date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY count_point_id, CAST(count_date AS DATE)
-                             ORDER BY received_at DESC, {", ".join(f"{c} ASC NULLS FIRST" for c in _HISTORY_COLS)}) = 1
-),
-flag AS (
-  SELECT *, CASE WHEN row_number() OVER w > 1
-                  AND {" AND ".join(f"lag({c}) OVER w IS NOT DISTINCT FROM {c}" for c in _HISTORY_COLS)}
-                 THEN 0 ELSE 1 END AS new_period
-  FROM pick WINDOW w AS (PARTITION BY count_point_id ORDER BY d)
-),
-numbered AS (
-  SELECT *, sum(new_period) OVER (PARTITION BY count_point_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS period FROM flag
-),
-starts AS (
-  SELECT count_point_id, period, min(d) AS valid_from, {", ".join(f"arg_min({c}, d) AS {c}" for c in _HISTORY_COLS)}
-  FROM numbered GROUP BY 1, 2
-)
-SELECT count_point_id, valid_from, lead(valid_from) OVER (PARTITION BY count_point_id ORDER BY valid_from) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY count_point_id ORDER BY valid_from) IS NULL AS is_current,
-       {", ".join(_HISTORY_COLS)}
-FROM starts
-"""

@@ -23,7 +23,6 @@ CASES = [
     (an.volume_cube_region_road_year, an.VOLUME_CUBE_REGION_ROAD_YEAR_SQL),
     (an.hourly_vehicle_pivot, an.HOURLY_VEHICLE_PIVOT_SQL),
     (an.busiest_count_points, an.BUSIEST_COUNT_POINTS_SQL),
-    (an.count_point_history, an.COUNT_POINT_HISTORY_SQL),
     (an.denormalized_facts, an.DENORMALIZED_FACTS_SQL),
     (an.full_hourly_calendar, an.FULL_HOURLY_CALENDAR_SQL),
     (an.cycling_share_rank, an.CYCLING_SHARE_RANK_SQL),
