@@ -24,7 +24,7 @@ from roadstar.plans.sql_parts import (
 )
 from roadstar.plans.star import Star
 from roadstar.schemas import VEHICLES
-from roadstar.session import scratch_path
+from roadstar.session import measured, scratch_path
 from roadstar.sources.raw import RawInputs
 
 
@@ -305,6 +305,42 @@ def one_way_points(counts: DataFrame) -> DataFrame:
     return per.where(F.col("_dirs") == 1).drop("_dirs")
 
 
+def region_volumes(counts: DataFrame, authority_files: DataFrame) -> DataFrame:
+    """Motor traffic per region and year, by the boundaries in force on the day and by the latest ones.
+
+    An issue of the authority files is in force from its date until the authority's next
+    issue. A count goes once to every region that the issue names, or to region NULL if
+    it names none. Counts are added up per authority and day before they meet the issues.
+    """
+    code = F.col("local_authority_ons_code").alias("_code")
+    by_issue = Window.partitionBy("_code").orderBy("issued_at")
+    issues = measured(
+        authority_files.groupBy(code, "issued_at")
+        .agg(F.collect_set("region_ons_code").alias("_regions"))
+        .withColumn("_until", F.lead("issued_at").over(by_issue))
+    )
+    days = (
+        counts.where(F.col("count_date").isNotNull())
+        .groupBy(AUTHORITY, F.date_trunc("DAY", "count_date").alias("_day"))
+        .agg(F.sum(F.col("all_motor_vehicles").cast("bigint")).alias("_motor"))
+    )
+    same = F.col(AUTHORITY) == F.col("_code")
+    current = F.col("_until").isNull()
+    in_force = days.join(issues, same & (F.col("issued_at") <= F.col("_day")) & (current | (F.col("_day") < F.col("_until"))), "left")
+    latest = days.join(issues.where(current), same, "left")
+
+    def placed(rows: DataFrame, name: str, other: str) -> DataFrame:
+        region = F.explode_outer("_regions").alias("region_ons_code")
+        year = F.year("_day").alias("year")
+        return rows.select(region, year, F.col("_motor").alias(name), F.lit(0).cast("bigint").alias(other))
+
+    both = placed(in_force, "motor_in_force", "motor_latest").unionByName(placed(latest, "motor_latest", "motor_in_force"))
+    return both.groupBy("region_ons_code", "year").agg(
+        F.coalesce(F.sum("motor_in_force"), F.lit(0)).alias("motor_in_force"),
+        F.coalesce(F.sum("motor_latest"), F.lit(0)).alias("motor_latest"),
+    )
+
+
 def daily_traffic_by_authority(spark: SparkSession, location: str) -> DataFrame:
     return daily_traffic(RawInputs.at(spark, location).counts())
 
@@ -368,6 +404,11 @@ def busiest_count_points(spark: SparkSession, location: str) -> DataFrame:
     return busiest_points(RawInputs.at(spark, location).counts())
 
 
+def volume_by_region_in_force(spark: SparkSession, location: str) -> DataFrame:
+    i = RawInputs.at(spark, location)
+    return region_volumes(i.counts(), i.authority_files())
+
+
 def denormalized_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The wide fact table, written partitioned by year and read back."""
     s = Star(RawInputs.at(spark, location))
@@ -570,3 +611,24 @@ FROM f_facts f JOIN d_time t ON f.timestamp = t.timestamp JOIN d_roads r ON f.ro
 JOIN d_vehicle v ON f.vehicle_id = v.id
 LEFT JOIN d_geography g ON f.local_authoirty_ons_code = g.local_authority_ons_code
 """
+
+VOLUME_BY_REGION_IN_FORCE_SQL = """
+WITH days AS (
+  SELECT local_authoirty_ons_code AS code, date_trunc('day', count_date) AS day, sum(all_motor_vehicles) AS motor
+  FROM traffic_counts WHERE count_date IS NOT NULL GROUP BY ALL
+),
+dated AS (
+  SELECT code, day, motor, max(issued_at) FILTER (WHERE issued_at <= day) AS in_force, max(issued_at) AS latest
+  FROM days LEFT JOIN authority_files ON local_authority_ons_code = code GROUP BY ALL
+),
+named AS (
+  SELECT DISTINCT local_authority_ons_code AS code, issued_at, region_ons_code FROM authority_files WHERE region_ons_code IS NOT NULL
+)
+SELECT region_ons_code, CAST(year(day) AS INTEGER) AS year, CAST(sum(a) AS BIGINT) AS motor_in_force, CAST(sum(b) AS BIGINT) AS motor_latest
+FROM (
+  SELECT n.region_ons_code, day, motor AS a, 0 AS b FROM dated d LEFT JOIN named n ON n.code = d.code AND n.issued_at = d.in_force
+  UNION ALL
+  SELECT n.region_ons_code, day, 0, motor FROM dated d LEFT JOIN named n ON n.code = d.code AND n.issued_at = d.latest
+)
+GROUP BY ALL
+"""

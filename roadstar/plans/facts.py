@@ -20,6 +20,8 @@ from roadstar.schemas import COUNT_COLUMNS
 from roadstar.sources.raw import RawInputs
 
 AUTHORITY = "local_authoirty_ons_code"
+# How far in time a report may be from a count to still describe its weather.
+GAP_SECONDS = 6 * 3600
 
 STAGED_COLUMNS = [
     "count_point_id",
@@ -123,6 +125,62 @@ def facts_with_weather(
     return _facts_from(joined, d_roads, vehicle_members(d_vehicle), F.col("_weather_id"))
 
 
+def report_gaps(matches: DataFrame) -> DataFrame:
+    """The distance in seconds from each matched authority hour to its nearest reports."""
+    return matches.select(AUTHORITY, "timestamp", "gap_seconds").distinct()
+
+
+def gap_filled_facts(
+    counts: DataFrame,
+    matches: DataFrame,
+    d_roads: DataFrame,
+    d_vehicle: DataFrame,
+    d_weather: DataFrame,
+    distance_seconds: int | None = GAP_SECONDS,
+) -> DataFrame:
+    """Facts with weather where a report is near enough in time, and without weather elsewhere.
+
+    ``matches`` are the nearest reports (:func:`weather_matches`). Within the distance,
+    its end included, facts are repeated once per nearest report; beyond it, and where
+    there is no report at all, they appear once with a NULL weather_id, so no fact is
+    lost. ``gap_seconds`` follows the fact columns. No distance means no limit.
+    """
+    near = F.lit(True) if distance_seconds is None else F.col("gap_seconds") <= distance_seconds
+    ids = d_weather.select("conditions", F.col("index").alias("_weather_id"))
+    keys = [AUTHORITY, "timestamp", "gap_seconds"]
+    close = matches.where(near).join(ids, "conditions").select(*keys, "_weather_id")
+    far = report_gaps(matches.where(~near)).withColumn("_weather_id", F.lit(None).cast("bigint"))
+    staged = counts.select(count_hour().alias("timestamp"), AUTHORITY, "road_category", *COUNT_COLUMNS)
+    joined = staged.join(close.unionByName(far), [AUTHORITY, "timestamp"], "left")
+    return _facts_from(joined, d_roads, vehicle_members(d_vehicle), F.col("_weather_id"), ["gap_seconds"])
+
+
+def weather_loss(counts: DataFrame, matches: DataFrame, d_roads: DataFrame, distances: list[int]) -> DataFrame:
+    """How many facts would go without weather at each distance (in seconds).
+
+    ``facts_beyond`` have their nearest report farther away than the distance;
+    ``facts_without_report`` have none at any distance. Counts are added up per
+    authority hour before they meet the reports.
+    """
+    roads = d_roads.groupBy("road_category").agg((F.count(F.lit(1)) * len(COUNT_COLUMNS)).alias("_facts"))
+    hours = (
+        counts.groupBy(AUTHORITY, count_hour().alias("timestamp"), "road_category")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .join(roads, "road_category")
+        .groupBy(AUTHORITY, "timestamp")
+        .agg(F.sum(F.col("_rows") * F.col("_facts")).alias("_facts"))
+    )
+    gaps = hours.join(report_gaps(matches), [AUTHORITY, "timestamp"], "left")
+    asked = F.explode(F.array(*[F.lit(d).cast("bigint") for d in distances])).alias("distance_seconds")
+    beyond = F.when(F.col("gap_seconds") > F.col("distance_seconds"), F.col("_facts")).otherwise(0)
+    without = F.when(F.col("gap_seconds").isNull(), F.col("_facts")).otherwise(0)
+    return (
+        gaps.select("gap_seconds", "_facts", asked)
+        .groupBy("distance_seconds")
+        .agg(F.sum(beyond).alias("facts_beyond"), F.sum(without).alias("facts_without_report"))
+    )
+
+
 def load_stage_counts(spark: SparkSession, location: str) -> DataFrame:
     """Staged count rows from an input location."""
     return stage_counts(RawInputs.at(spark, location).counts())
@@ -144,3 +202,15 @@ FROM f_facts f
 JOIN nearest n ON n.local_authoirty_ons_code = f.local_authoirty_ons_code AND n.timestamp = f.timestamp
 JOIN d_weather w ON w.conditions = n.conditions
 """
+
+WEATHER_GAP_FILLED_FACTS_SQL = f"""
+WITH {PARSED_LINES_SQL}, {D_WEATHER_SQL}, {NEAREST_SQL}, {STAR_SQL},
+gaps AS (SELECT DISTINCT local_authoirty_ons_code, timestamp, gap_seconds FROM nearest)
+SELECT f.timestamp, f.local_authoirty_ons_code, f.road_category, f.vehicle_id, w.index AS weather_id, f.vehicle_count, n.gap_seconds
+FROM f_facts f JOIN nearest n USING (local_authoirty_ons_code, timestamp) JOIN d_weather w USING (conditions)
+WHERE n.gap_seconds <= {GAP_SECONDS}
+UNION ALL
+SELECT f.timestamp, f.local_authoirty_ons_code, f.road_category, f.vehicle_id, NULL, f.vehicle_count, g.gap_seconds
+FROM f_facts f LEFT JOIN gaps g USING (local_authoirty_ons_code, timestamp)
+WHERE g.gap_seconds IS NULL OR g.gap_seconds > {GAP_SECONDS}
+"""

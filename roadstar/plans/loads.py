@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstar.plans.dimensions import dim_roads_ranked, dim_time_keyed
+from roadstar.plans.facts import GAP_SECONDS, gap_filled_facts, weather_loss, weather_matches
 from roadstar.plans.star import Star
 from roadstar.plans.weather import quarantine_lines
 from roadstar.schemas import PROTOTYPE_COLUMNS, WAREHOUSE_COLUMNS
@@ -21,7 +22,15 @@ from roadstar.sources.raw import RawInputs
 DATABASE = "traffic_loads"
 QUARANTINE = "quarantined_weather_lines"
 QUARANTINE_COLUMNS = [("line_id", "bigint"), ("value", "string"), ("received_at", "timestamp")]
-COLUMNS = WAREHOUSE_COLUMNS | PROTOTYPE_COLUMNS | {QUARANTINE: QUARANTINE_COLUMNS}
+GAP_FILLED = "f_facts_gap_filled"
+LOSS = "weather_loss"
+COLUMNS = WAREHOUSE_COLUMNS | PROTOTYPE_COLUMNS | {
+    QUARANTINE: QUARANTINE_COLUMNS,
+    GAP_FILLED: [*WAREHOUSE_COLUMNS["f_facts"], ("gap_seconds", "bigint")],
+    LOSS: [("distance_seconds", "bigint"), ("facts_beyond", "bigint"), ("facts_without_report", "bigint")],
+}
+# Distances of the loss report, in hours.
+LOSS_HOURS = [1, 3, 6, 12, 24, 72]
 
 
 def _store(rows: DataFrame, table: str, database: str) -> DataFrame:
@@ -77,6 +86,29 @@ def load_facts_with_weather(spark: SparkSession, location: str, database: str =
     return _store(star.f_facts_with_weather(), "f_facts", database)
 
 
+def load_gap_filled_facts(
+    spark: SparkSession, location: str, distance_seconds: int | None = GAP_SECONDS, database: str = DATABASE
+) -> DataFrame:
+    """The fact table with weather only where a report is near enough, no fact lost.
+
+    The table ``weather_loss`` tells how many facts go without weather at several distances.
+    """
+    star = _star(spark, location)
+    store_malformed_lines(star.weather_lines(), database)
+    matches = weather_matches(star.counts(), star.weather_lines()).persist()
+    rows = gap_filled_facts(star.counts(), matches, star.d_roads(), star.d_vehicle(), star.d_weather(), distance_seconds)
+    stored = _store(rows, GAP_FILLED, database)
+    hours = {3600 * h for h in LOSS_HOURS} | ({distance_seconds} - {None})
+    _store(weather_loss(star.counts(), matches, star.d_roads(), sorted(hours)), LOSS, database)
+    matches.unpersist()
+    return stored
+
+
+def weather_gap_filled_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Facts with the weather reported within six hours of the count."""
+    return load_gap_filled_facts(spark, location)
+
+
 def load_dim_time_keyed(spark: SparkSession, location: str, database: str = DATABASE) -> DataFrame:
     """The prototype time table."""
     return _store(dim_time_keyed(_star(spark, location).counts()), "p_time", database)

@@ -84,11 +84,23 @@ REGIONS = T.StructType(
     ]
 )
 
+AUTHORITY_FILES = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("local_authority_ons_code", T.StringType()),
+        T.StructField("local_authority_name", T.StringType()),
+        T.StructField("region_ons_code", T.StringType()),
+        T.StructField("shard", T.StringType()),
+        T.StructField("issued_at", T.TimestampType()),
+    ]
+)
+
 RAW_TABLES = {
     "traffic_counts": TRAFFIC_COUNTS,
     "weather_log": WEATHER_LOG,
     "authorities": AUTHORITIES,
     "regions": REGIONS,
+    "authority_files": AUTHORITY_FILES,
 }
 
 # Warehouse tables: fixed column order and types. The fact column

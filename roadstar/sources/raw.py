@@ -1,7 +1,8 @@
-"""Readers for the four raw inputs of the warehouse.
+"""Readers for the raw inputs of the warehouse.
 
-An input location is a folder holding one table per raw input:
-``traffic_counts``, ``weather_log``, ``authorities`` and ``regions``. Each is
+An input location is a folder holding one table per raw input: ``traffic_counts``,
+``weather_log``, ``authorities``, ``regions`` and, for analyses of past region
+boundaries, the yearly ``authority_files``. Each is
 read with its declared schema, so columns bind by name and no pass is spent on
 schema inference. Parquet folders or files (``<name>.parquet``) are read
 directly; regional CSV deliveries are read shard by shard with
@@ -40,7 +41,7 @@ def _require(columns: list[str], present: list[str], path: str) -> None:
 
 @dataclass
 class RawInputs:
-    """The four raw inputs at one location, read lazily."""
+    """The raw inputs at one location, read lazily."""
 
     spark: SparkSession
     location: str
@@ -62,6 +63,9 @@ class RawInputs:
     def regions(self) -> DataFrame:
         return read_table(self.spark, self.location, "regions")
 
+    def authority_files(self) -> DataFrame:
+        return read_table(self.spark, self.location, "authority_files")
+
 
 def read_count_shards(
     spark: SparkSession,

@@ -22,6 +22,7 @@ CASES = [
     (an.vehicle_km_by_road_category, an.VEHICLE_KM_BY_ROAD_CATEGORY_SQL),
     (an.volume_cube_region_road_year, an.VOLUME_CUBE_REGION_ROAD_YEAR_SQL),
     (an.hourly_vehicle_pivot, an.HOURLY_VEHICLE_PIVOT_SQL),
+    (an.volume_by_region_in_force, an.VOLUME_BY_REGION_IN_FORCE_SQL),
     (an.busiest_count_points, an.BUSIEST_COUNT_POINTS_SQL),
     (an.denormalized_facts, an.DENORMALIZED_FACTS_SQL),
     (an.full_hourly_calendar, an.FULL_HOURLY_CALENDAR_SQL),

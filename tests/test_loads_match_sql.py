@@ -20,6 +20,7 @@ CASES = [
     (facts.load_stage_counts, facts.STAGE_COUNTS_SQL),
     (loads.load_facts, facts.FACTS_SQL),
     (loads.load_facts_with_weather, facts.FACTS_WITH_WEATHER_SQL),
+    (loads.weather_gap_filled_facts, facts.WEATHER_GAP_FILLED_FACTS_SQL),
     (reports.report_motorcycles_by_road_year, reports.MOTORCYCLES_BY_ROAD_YEAR_SQL),
     (reports.report_hgv_by_hour_axles, reports.HGV_BY_HOUR_AXLES_SQL),
     (warehouse.run_stored_warehouse_reports, warehouse.RUN_STORED_WAREHOUSE_REPORTS_SQL),
@@ -33,3 +34,16 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     location = request.getfixturevalue(folder)
     assert_same_rows(job(spark, location), duck(location), sql)
+
+
+def test_gap_filled_facts_lose_nothing_and_report_the_loss(spark, odd):
+    plain = loads.load_facts(spark, odd, "gap_plain").count()
+    near = loads.load_gap_filled_facts(spark, odd, database="gap_near")
+    loss = {r["distance_seconds"]: r for r in spark.table("gap_near.weather_loss").collect()}
+    without = near.where("weather_id IS NULL")
+    report = loss[facts.GAP_SECONDS]
+    assert without.count() == report["facts_beyond"] + report["facts_without_report"]
+    assert without.count() <= plain <= near.count()
+    assert spark.table("gap_near.quarantined_weather_lines").count() > 0
+    unlimited = loads.load_gap_filled_facts(spark, odd, None, database="gap_unlimited").where("weather_id IS NOT NULL")
+    assert_same_rows(unlimited.drop("gap_seconds"), duck(odd), facts.FACTS_WITH_WEATHER_SQL)
