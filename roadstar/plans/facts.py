@@ -125,6 +125,11 @@ def facts_with_weather(
     return _facts_from(joined, d_roads, vehicle_members(d_vehicle), F.col("_weather_id"))
 
 
+def facts_of_matched(matched: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Facts of count rows that already have their count hour and one ``_weather_id`` each."""
+    return _facts_from(matched, d_roads, vehicle_members(d_vehicle), F.col("_weather_id"), list(carry))
+
+
 def report_gaps(matches: DataFrame) -> DataFrame:
     """The distance in seconds from each matched authority hour to its nearest reports."""
     return matches.select(AUTHORITY, "timestamp", "gap_seconds").distinct()
