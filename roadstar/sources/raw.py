@@ -6,13 +6,14 @@ boundaries, the yearly ``authority_files``. Each is
 read with its declared schema, so columns bind by name and no pass is spent on
 schema inference. Parquet folders or files (``<name>.parquet``) are read
 directly; regional CSV deliveries are read shard by shard with
-:func:`read_count_shards` and unioned by name.
+:class:`DeliveredInputs` and unioned by name.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from roadstar.schemas import RAW_TABLES, TRAFFIC_COUNTS
 from roadstar.session import use_utc
+from roadstar.sources.files import scan_text
 
 
 def table_path(location: str, name: str) -> str:
@@ -47,9 +49,9 @@ class RawInputs:
     location: str
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> RawInputs:
+    def at(cls, spark: SparkSession, location: str, **options) -> RawInputs:
         use_utc(spark)
-        return cls(spark, location)
+        return cls(spark, location, **options)
 
     def counts(self) -> DataFrame:
         return read_table(self.spark, self.location, "traffic_counts")
@@ -67,40 +69,88 @@ class RawInputs:
         return read_table(self.spark, self.location, "authority_files")
 
 
+# Delivered text keeps its exact value: NULL is an empty field, empty text a quoted one.
+CSV_FORMAT = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Spark reads empty text as NULL unless it is given another value, which no file holds.
+EMPTY_TEXT = "\0empty text\0"
+
+
 def read_count_shards(
     spark: SparkSession,
     paths: dict[str, str],
     schema: T.StructType = TRAFFIC_COUNTS,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Read one count file per shard with a declared schema and union by name.
-
-    ``paths`` maps a shard name to its file. Columns are bound by header name,
-    so a shard whose columns are reordered yields the same rows; a file that
-    lacks a column (other than ``shard``) fails, as does a count column holding
-    text that is no integer. The shard name is kept
-    in a ``shard`` column.
+    """Read one delivery per shard with a declared schema and union by name.
+
+    ``paths`` maps a shard name to its file or folder of files. Columns are bound by
+    header name, so a shard whose columns are reordered yields the same rows; a file
+    that lacks a column (other than ``shard``) fails, as does a count column holding
+    text that is no integer. The shard name is kept in a ``shard`` column. Values may
+    hold line breaks, so one task reads a whole CSV file: deliver large shards as
+    several files.
     """
     frames = []
     declared = {f.name: f for f in schema.fields}
     for shard, path in paths.items():
         if file_format == "csv":
             # CSV binds columns by position, so order the declared types as this file's header does.
-            header = spark.read.option("header", True).csv(path).columns
+            reader = spark.read.options(**CSV_FORMAT, emptyValue=EMPTY_TEXT)
+            header = reader.csv(path).columns
             unknown = [c for c in header if c not in declared]
             if unknown:
                 raise ValueError(f"{path}: columns {unknown} are not in the declared schema")
             _require([c for c in declared if c != "shard"], header, path)
             file_schema = T.StructType([declared[c] for c in header])
-            df = (
-                spark.read.option("header", True)
-                .option("mode", "FAILFAST")
-                .option("enforceSchema", False)
-                .schema(file_schema)
-                .csv(path)
-            )
+            df = reader.option("mode", "FAILFAST").option("enforceSchema", False).schema(file_schema).csv(path)
+            texts = [f.name for f in file_schema if f.dataType == T.StringType()]
+            df = df.replace(EMPTY_TEXT, "", texts)
         else:
             _require([c for c in declared if c != "shard"], spark.read.format(file_format).load(path).columns, path)
             df = spark.read.format(file_format).schema(schema).load(path)
         frames.append(df.withColumn("shard", F.lit(shard)).select(*schema.fieldNames()))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+@dataclass
+class DeliveredInputs(RawInputs):
+    """The raw inputs as delivery files: headed CSV per regional shard and a text log.
+
+    ``location`` holds ``traffic_counts``, ``authorities`` and ``regions``, each with one
+    folder ``shard=<name>`` of CSV files per shard, and ``weather_log`` with text files of
+    one log line per record. Log lines are numbered by their place in the log and count as
+    received when their file was written.
+    """
+
+    record_separator: str = "\n"
+
+    def _shards(self, name: str) -> DataFrame:
+        folder = f"{self.location.rstrip('/')}/{name}"
+        # Only the listing is read, not the files' content.
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        names = files.select(F.regexp_extract("path", "/shard=([^/]+)/", 1)).distinct().collect()
+        paths = {unquote(r[0]): f"{folder}/shard={r[0]}" for r in sorted(names) if r[0]}
+        if not paths:
+            raise ValueError(f"{folder}: no folder named shard=<name> with files")
+        return read_count_shards(self.spark, paths, RAW_TABLES[name])
+
+    def counts(self) -> DataFrame:
+        return self._shards("traffic_counts")
+
+    def authorities(self) -> DataFrame:
+        return self._shards("authorities")
+
+    def regions(self) -> DataFrame:
+        return self._shards("regions")
+
+    def weather_lines(self) -> DataFrame:
+        log = scan_text(self.spark, f"{self.location.rstrip('/')}/weather_log", self.record_separator)
+        received = F.col("_metadata.file_modification_time").alias("received_at")
+        return log.select(F.monotonically_increasing_id().alias("line_id"), "value", received)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadstar.schemas import SHARDS, TRAFFIC_COUNTS
 from roadstar.sources import read_count_shards, scan_csv, scan_text
-from roadstar.sources.raw import read_table
+from roadstar.sources.raw import CSV_FORMAT, DeliveredInputs, read_table
 from tests.compare import rows_of_spark
+from tests.rows import count_row, counts, ts
 
 
 def test_shards_read_by_header_name_equal_the_table(spark, sf001, scratch):
@@ -52,3 +53,12 @@ def test_scan_text_and_inferred_csv(spark, scratch):
         fh.write("region_id,region_name,region_ons_code\n1,North,R1\n")
     df = scan_csv(spark, csv)
     assert dict(df.dtypes)["region_id"] == "int" and df.count() == 1
+
+
+def test_delivered_text_keeps_its_exact_value(spark, tmp_path):
+    # Made-up odd names for the test.
+    names = [None, "", " outer ", 'say "hi"', "a,b", "two\nlines", "back\\", "é", '"', "\\\"", "cr\rhere"]
+    rows = counts(spark, [count_row(road_name=n, hour=i, received_at=ts("2019-07-01T00:00:00.123456")) for i, n in enumerate(names)])
+    stamp = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    rows.drop("shard").write.options(**CSV_FORMAT, timestampFormat=stamp).csv(str(tmp_path / "traffic_counts" / "shard=north_england"))
+    assert rows_of_spark(DeliveredInputs.at(spark, str(tmp_path)).counts()) == rows_of_spark(rows)
