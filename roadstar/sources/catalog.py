@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadstar.operators.reshape import conform_schema
 from roadstar.schemas import PROTOTYPE_COLUMNS, WAREHOUSE_COLUMNS
 
 BUILD_PROPERTY = "roadstar.build"
@@ -78,11 +79,7 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> Da
 
 def conform_to_table(spark: SparkSession, df: DataFrame, qualified: str) -> DataFrame:
     """Select the table's columns by name, in its order, cast to its types."""
-    target = spark.table(qualified).schema
-    missing = [f.name for f in target.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{qualified}: input lacks columns {missing}")
-    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields])
+    return conform_schema(df, spark.table(qualified).schema)
 
 
 def append_table(spark: SparkSession, df: DataFrame, database: str, table: str, by_position: bool = False) -> None:

@@ -12,13 +12,13 @@ directly; regional CSV deliveries are read shard by shard with
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadstar.operators.reshape import union_all
 from roadstar.schemas import RAW_TABLES, TRAFFIC_COUNTS
 from roadstar.session import use_utc
 from roadstar.sources.files import scan_text
@@ -116,7 +116,7 @@ def read_count_shards(
             _require([c for c in declared if c != "shard"], spark.read.format(file_format).load(path).columns, path)
             df = spark.read.format(file_format).schema(schema).load(path)
         frames.append(df.withColumn("shard", F.lit(shard)).select(*schema.fieldNames()))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return union_all(*frames)
 
 
 @dataclass
