@@ -104,7 +104,7 @@ RAW_TABLES = {
 }
 
 # Warehouse tables: fixed column order and types. The fact column
-# ``local_authoirty_ons_code`` keeps the source's spelling, and
+# ``local_authoirty_ons_code`` keeps the spelling of the count files, and
 # ``f_facts.road_category`` holds the d_roads id, not the category text.
 WAREHOUSE_COLUMNS = {
     "d_time": [("timestamp", "timestamp"), ("year", "int"), ("month", "int"), ("day", "int"), ("hour", "int")],
