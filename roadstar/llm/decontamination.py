@@ -1,34 +1,28 @@
 """Find passages of evaluation benchmarks in documents.
 
-A benchmark item is compared with windows of its own length. Windows are placed
-wherever a document has five words in a row in common with a benchmark, aligned
-as in the item, and get a SimHash fingerprint of their words. Fingerprints of
-windows and items meet in an index of several blocks of bits, which finds every
-pair within the radius, and the pairs found are verified by the weight of the
-item's five-word shingles that the window holds.
+A document holds an item if one of its windows, as long as the item, has enough
+of the item's five-word shingles by weight. Each item has a few telling shingles,
+its rarest, chosen so that what is left without them is too light to count as a
+passage. Every passage therefore shares a telling shingle with its item, and only
+the surroundings of those are compared with the item, at every place where the
+window could begin.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstar.llm.common import small, table
+from roadstar.llm.common import let, small, table
 from roadstar.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 17
-BLOCKS = 6
-# Benchmark shingles are broadcast up to this number (about 50 MB) and shuffled beyond it.
+# Sums of weights that differ by less are equal but for rounding.
+ROUNDING = 1e-9
+# Telling shingles are broadcast up to this number (about 50 MB) and shuffled beyond it.
 BROADCAST_ROWS = 1_000_000
 
-# Bit b of the fingerprint is set if it is set in more than half of the hashes.
-SIMHASH = """transform(array(hashes), hs -> aggregate(sequence(0, 63), 0L, (bits, b) ->
-    bits | IF(2 * size(filter(hs, h -> (shiftright(h, b) & 1L) = 1L)) > size(hs), shiftleft(1L, b), 0L)))[0]"""
-
 
 def _word_hashes(text: Column) -> Column:
     """Hashes of the words in order: letters and digits only, in lower case."""
@@ -52,51 +46,71 @@ def _keep_array(hashed: DataFrame, *columns: str) -> DataFrame:
     return hashed.select(*columns, shingles.alias("shingles"))
 
 
-def _index_keys(bits: Column, reach: int) -> Column:
-    """Entries of a fingerprint in the index: each block's bits, and those up to ``reach`` flips away."""
-    entries = []
-    for block in range(BLOCKS):
-        places = range(64 * block // BLOCKS, 64 * (block + 1) // BLOCKS)
-        mask = sum(1 << b for b in places)
-        flips = [sum(1 << b for b in some) for n in range(reach + 1) for some in combinations(places, n)]
-        entries += [(block, _signed(mask), _signed(flip)) for flip in flips]
-    listed = F.from_json(F.lit(str([list(e) for e in entries])), "array<array<long>>")
-    return F.transform(listed, lambda e: F.struct(e[0].alias("block"), bits.bitwiseXOR(e[2]).bitwiseAND(e[1]).alias("part")))
+def _weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, s: total + s["weight"])
 
 
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >= 1 << 63 else bits
+def _held(shingles: Column, window: Column) -> Column:
+    """The item's shingles that a window has."""
+    return let(window, lambda w: F.filter(shingles, lambda s: F.array_contains(w, s["shingle"])))
 
 
-def benchmark_items(items: DataFrame) -> DataFrame:
-    """``item_id, n_words, item_bits, shingles``, each shingle with its position and weight.
+def benchmark_items(items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``item_id, n_words, shingles``, each shingle with its position, its weight and whether it is telling.
 
     A shingle weighs one over the number of items that have it, so that phrases
-    common to many items count for little.
+    common to many items count for little. The telling ones are the heaviest that
+    together weigh more than a passage of this ``similarity`` may lack.
     """
     hashed = items.select("item_id", _word_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") >= SHINGLE_WORDS)
     hashed = materialize(hashed.dropDuplicates(["item_id"]))
     placed = _keep_array(hashed, "item_id").select("item_id", F.posexplode("shingles").alias("at", "shingle"))
     weights = placed.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    shingles = F.collect_list(F.struct("shingle", "at", "weight"))
-    placed = placed.join(weights, "shingle").groupBy("item_id").agg(shingles.alias("shingles"))
-    bits = hashed.select("item_id", F.size("hashes").alias("n_words"), F.expr(SIMHASH).alias("item_bits"))
-    return materialize(bits.join(placed, "item_id"))
-
-
-def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, start, n_words``: where documents share a shingle with an item, aligned as in the item."""
-    known = items.select("n_words", F.explode("shingles").alias("s")).select("s.shingle", "s.at", "n_words")
-    known = materialize(known.groupBy("shingle").agg(F.collect_set(F.struct("at", "n_words")).alias("aligned")))
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
+    item = Window.partitionBy("item_id")
+    heavier = item.orderBy(F.desc("weight"), "shingle", "at").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.coalesce(F.sum("weight").over(heavier), F.lit(0.0))
+    telling = so_far <= (1 - similarity) * F.sum("weight").over(item) + ROUNDING
+    placed = placed.join(weights, "shingle").withColumn("telling", telling)
+    shingles = placed.groupBy("item_id").agg(F.collect_list(F.struct("shingle", "at", "weight", "telling")).alias("shingles"))
+    return materialize(hashed.select("item_id", F.size("hashes").alias("n_words")).join(shingles, "item_id"))
+
+
+def _meetings(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, start``: where an item would begin for a telling shingle to be in its place."""
+    telling = items.select("item_id", F.explode("shingles").alias("s")).where("s.telling")
+    telling = materialize(telling.select("s.shingle", "s.at", "item_id"))
+    if telling.count() <= BROADCAST_ROWS:
+        telling = F.broadcast(telling)
     hashed = docs.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
     placed = _keep_array(hashed, "doc_id").select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
-    met = placed.join(known, "shingle").select("doc_id", "place", F.explode("aligned").alias("a"))
-    return met.select("doc_id", F.greatest(F.col("place") - F.col("a.at"), F.lit(0)).alias("start"), "a.n_words").distinct()
+    return placed.join(telling, "shingle").select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("start")).distinct()
+
+
+def _best_window(start: Column) -> Column:
+    """Weight held and start, negated, of the best window around ``start``; the earliest of equal ones.
+
+    Needs ``near``, the shingles around, which begin at word ``first``, and
+    ``common``, the item's shingles among them. A window can always be moved on
+    to the next common shingle without losing one, so only those are tried, and
+    none if the window at ``start`` has all there is.
+    """
+
+    def window(at: Column) -> Column:
+        part = F.slice("near", at - F.col("first") + 1, F.col("n_words") - SHINGLE_WORDS + 1)
+        return F.struct(_weight(_held(F.col("common"), part)).alias("weight"), (-at).alias("early"))
+
+    def among(known: Column) -> Column:
+        places = F.transform("near", lambda s, i: F.when(F.array_contains(known, s), i + F.col("first")))
+        return F.array_max(F.transform(F.array_compact(places), window))
+
+    def or_better(here: Column) -> Column:
+        whole = here["weight"] >= _weight(F.col("common"))
+        return F.when(whole, here).otherwise(F.greatest(here, let(F.transform("common", lambda s: s["shingle"]), among)))
+
+    return let(window(start), or_better)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Benchmark items that documents contain, with the place of the best match.
 
     ``docs`` needs ``doc_id, text`` and ``items`` needs ``item_id, text``; further
@@ -109,29 +123,22 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILAR
     short to tell and match nothing. Repeated rows count once; rows without an
     id cannot be named and are left out.
     """
-    items = benchmark_items(items)
+    items = benchmark_items(items, similarity)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    windows = materialize(_windows(docs, items))
-    hashed = docs.join(windows.select("doc_id").distinct(), "doc_id").select("doc_id", _word_hashes(F.col("text")).alias("all"))
-    placed = hashed.join(windows, "doc_id").select(
-        "doc_id", "start", "n_words", F.slice("all", F.col("start") + 1, F.col("n_words")).alias("hashes")
-    )
-    placed = materialize(placed.distinct())
-    windows = placed.select("doc_id", "start", "n_words", "hashes", F.expr(SIMHASH).alias("bits"))
-
-    index = items.select("item_id", F.explode(_index_keys(F.col("item_bits"), radius // BLOCKS)).alias("key"))
-    probes = windows.select("doc_id", "start", "n_words", "bits", F.explode(_index_keys(F.col("bits"), 0)).alias("key"))
-    met = probes.join(index, "key").select("doc_id", "start", "n_words", "bits", "item_id").distinct()
-    met = met.join(items.drop("n_words"), "item_id").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius)
-    held = _keep_array(placed, "doc_id", "start", "n_words").withColumnRenamed("shingles", "held")
-    met = met.join(held, ["doc_id", "start", "n_words"])
-
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, s: total + s["weight"])
-
-    common = F.filter("shingles", lambda s: F.array_contains("held", s["shingle"]))
-    found = met.withColumn("similarity", weight(common) / weight(F.col("shingles"))).where(F.col("similarity") >= similarity)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("early"), "n_words"))
+    met = materialize(_meetings(docs, items)).join(items, "item_id")
+    hashed = docs.join(met.select("doc_id").distinct(), "doc_id").select("doc_id", _word_hashes(F.col("text")).alias("all"))
+
+    # A window with the telling shingle begins less than an item's length before or after ``start``.
+    reach = F.col("n_words") - SHINGLE_WORDS
+    met = met.withColumn("first", F.greatest(F.col("start") - reach, F.lit(0)))
+    around = F.slice("all", F.col("first") + 1, F.col("start") + reach + F.col("n_words") - F.col("first"))
+    near = hashed.join(met, "doc_id").select("doc_id", "item_id", "start", "first", "n_words", "shingles", around.alias("hashes"))
+    near = near.withColumn("near", F.transform(F.array("hashes"), _shingles)[0])
+    near = near.withColumn("common", _held(F.col("shingles"), F.col("near"))).withColumn("whole", _weight(F.col("shingles")))
+    near = near.where(_weight(F.col("common")) >= similarity * F.col("whole") - ROUNDING)
+    found = near.withColumn("best", _best_window(F.greatest("start", F.lit(0))))
+    found = found.withColumn("similarity", F.col("best.weight") / F.col("whole")).where(F.col("similarity") >= similarity - ROUNDING)
+    best = F.max(F.struct("similarity", "best.early", "n_words"))
     found = found.groupBy("doc_id", "item_id").agg(best.alias("best"))
     return found.select("doc_id", "item_id", "best.similarity", (-F.col("best.early")).alias("start_word"), "best.n_words")
 

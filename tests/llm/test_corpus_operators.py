@@ -144,6 +144,47 @@ def test_passages_are_found_whole_and_slightly_changed(spark):
     assert decontamination.drop_contaminated(docs, items).count() == docs.count() - 3
 
 
+def plain_passages(docs: dict[int, str], items: dict[int, str]) -> dict[tuple[int, int], float]:
+    """Best similarity of every window of every document with every item, where it is 0.8 or more."""
+
+    def shingles(text: str) -> list[tuple[str, ...]]:
+        words = text.split()
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    wanted = {i: shingles(text) for i, text in items.items()}
+    having = Counter(s for own in wanted.values() for s in set(own))
+    found = {}
+    for d, text in docs.items():
+        places = shingles(text)
+        for i, own in wanted.items():
+            if not set(own).isdisjoint(places):
+                windows = [set(places[at : at + len(own)]) for at in range(len(places))]
+                best = max(sum(1 / having[s] for s in own if s in w) for w in windows) / sum(1 / having[s] for s in own)
+                if best > 0.8 - 1e-9:
+                    found[d, i] = best
+    return found
+
+
+def test_passages_that_lack_an_end_or_a_common_part_are_found(spark):
+    frame = text_of(990, 40)
+    items = {i: text_of(1000 + i, 30 + 3 * i) for i in range(50)}
+    items |= {i: f"{frame} {text_of(1000 + i, 45)}" for i in range(50, 80)}
+    docs = {}
+    for i, item in items.items():
+        words = item.split()
+        lacking = (len(words) - 5) // 5
+        parts = [words[lacking:], words[:-lacking], words[: -lacking - 2], words[:12] + ["more"] * 3 + words[12:]]
+        for k, part in enumerate([*parts, words[40:]] if i >= 50 else parts):
+            docs[10 * i + k] = f"{text_of(i, 60)} {' '.join(part)} {text_of(i + 500, 60)}"
+    rows = decontamination.find_passages(
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"),
+    )
+    want = plain_passages(docs, items)
+    assert {(10 * i + k, i) for i in range(50) for k in (0, 1)} | {(10 * i + 4, i) for i in range(50, 80)} <= set(want)
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in rows.collect()} == pytest.approx(want)
+
+
 @pytest.mark.parametrize(
     "job",
     [mixing.mix, mixing.take_mix, sharding.shard, sharding.add_shards, near_duplicates.near_duplicates, quality_rules.apply_rules],
