@@ -32,13 +32,22 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9]){12,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-# A value that might be private: eight characters or more of a kind used in keys, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+"
 CONTEXT_CHARS = 40
 
 # Names of private values, and of numbers that are harmless, as they stand before a value.
 PRIVATE_NAMES = "token secret password passwd passphrase key apikey credential login pin ssn iban passport account"
 HARMLESS_NAMES = "version page chapter section figure table isbn issn doi article volume license"
+NAMED = rf"\b(?i:{'|'.join(PRIVATE_NAMES.split())})(?i:s?)\b"
+
+# A value that might be private: eight characters or more of a kind used in keys, with a digit. Right after
+# the name of a private value any value with a digit might be, such as a PIN, and any word that is assigned
+# to the name. A word that merely follows it is prose, as in "key point".
+BEGIN = "(?<![A-Za-z0-9_+/-])"
+KEY_LIKE = "(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+"
+CANDIDATE = BEGIN + KEY_LIKE
+NUMBERED = rf"(?=[A-Za-z_+/-]*+[0-9])(?<={NAMED}[^A-Za-z0-9]{{1,8}})"
+ASSIGNED = rf"(?=[_+/-]*+[A-Za-z])(?<={NAMED}[^A-Za-z0-9]{{0,4}}[=:]\s{{0,4}}[\"'`]?)"
+NAMED_CANDIDATE = f"{BEGIN}(?:{KEY_LIKE}|(?:{NUMBERED}|{ASSIGNED})[A-Za-z0-9_+/-]++)"
 
 
 def _place(text: Column, pattern: str) -> Column:
@@ -104,24 +113,28 @@ def _base_spans(text: Column) -> dict[str, Column]:
 
 def _candidates(text: Column, taken: Column) -> Column:
     """Possible private values outside the spans in ``taken``, with votes and features as short codes."""
-    private = rf"(?i)\b(?:{'|'.join(PRIVATE_NAMES.split())})s?\b[^A-Za-z0-9]*$"
+    private = rf"{NAMED}[^A-Za-z0-9]*$"
     harmless = rf"(?i)\b(?:{'|'.join(HARMLESS_NAMES.split())})s?\b[^A-Za-z0-9]*$"
 
     def describe(span: Column) -> Column:
         value = span["found"]
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         before = F.substring(text, first + 1, span["start"] - first)
-        mixed = value.rlike("[A-Za-z]")
+        mixed, plain = value.rlike("[A-Za-z]"), value.rlike("^[A-Za-z]+$")
+        name = F.when(before.rlike(private), "+").when(before.rlike(harmless), "-").otherwise("0")
+        assigned = F.when(before.rlike("[=:]\\s*[\"']?$"), "+").otherwise("-")
         votes = [
-            F.when(mixed & (F.length(value) >= 20), "+").when(~mixed, "-").otherwise("0"),
+            F.when(plain | (~mixed & (F.length(value) >= 8)), "-").when(mixed & (F.length(value) >= 20), "+").otherwise("0"),
             F.when(value.rlike("^(?:[0-9a-fA-F]{32,}|(?:sk|pk|gh[a-z]|xox[a-z])[-_].*|AKIA.*)$"), "+").otherwise("0"),
-            F.when(before.rlike(private), "+").when(before.rlike(harmless), "-").otherwise("0"),
-            F.when(before.rlike("[=:]\\s*[\"']?$"), "+").otherwise("-"),
+            name,
+            assigned,
         ]
         features = [
-            F.when(F.length(value) < 16, "s").when(F.length(value) < 24, "m").when(F.length(value) < 40, "l").otherwise("x"),
-            F.when(~mixed, "d").when(value.rlike("^[0-9a-f]+$"), "h").when(value.rlike("[_+/-]"), "p").otherwise("a"),
+            F.when(F.length(value) < 8, "t").when(F.length(value) < 16, "s").when(F.length(value) < 24, "m").when(F.length(value) < 40, "l").otherwise("x"),
+            F.when(~mixed, "d").when(plain, "w").when(value.rlike("^[0-9a-f]+$"), "h").when(value.rlike("[_+/-]"), "p").otherwise("a"),
             F.when(before.rlike("[\"'`]$"), "q").when(before.rlike("\\s$"), "w").otherwise("n"),
+            name,
+            assigned,
         ]
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.concat(*votes).alias("votes"), F.concat(*features).alias("features")
@@ -130,7 +143,8 @@ def _candidates(text: Column, taken: Column) -> Column:
     def apart(span: Column) -> Column:
         return ~F.exists(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
 
-    return F.transform(F.filter(_place(text, CANDIDATE), apart), describe)
+    located = F.when(text.rlike(NAMED), _place(text, NAMED_CANDIDATE)).otherwise(_place(text, CANDIDATE))
+    return F.transform(F.filter(located, apart), describe)
 
 
 def label_probabilities(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
@@ -191,7 +205,7 @@ def _is_private(span: Column, constant: float, adds: dict[tuple[int, str], float
         code = F.substring(span["features"], i + 1, 1)
         return reduce(lambda case, x: F.when(code == x[0], x[1]).otherwise(case), here, F.lit(0.0))
 
-    return F.lit(constant) + added(0) + added(1) + added(2) > 0
+    return sum((added(i) for i in sorted({at for at, _ in adds})), F.lit(constant)) > 0
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -209,7 +223,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # The arrays are named once and then read several times; Spark keeps such steps apart.
     based = docs.select("doc_id", text.alias("text")).withColumn("base", F.struct(*[s.alias(k) for k, s in _base_spans(F.col("text")).items()]))
     taken = F.concat(*[F.col(f"base.{kind}") for kind in KINDS])
-    possible = F.when(F.col("text").rlike("[0-9]"), let(taken, lambda t: _candidates(F.col("text"), t)))
+    possible = F.when(F.col("text").rlike(f"[0-9]|{NAMED}"), let(taken, lambda t: _candidates(F.col("text"), t)))
     located = based.select("doc_id", "base", possible.alias("possible"))
 
     tally = located.select(F.explode("possible").alias("p")).groupBy("p.votes", "p.features").count()

@@ -84,6 +84,19 @@ def test_personal_data_matches_plain_patterns(spark):
         assert r["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_named_secrets_are_found_among_harmless_values_of_their_shape(spark):
+    # Made-up passwords and a PIN, among made-up part numbers of the same shape and prose with the same names.
+    codes = [f"{text_of(i, 12)} part{i % 90 + 10}{i % 7}ab{i % 10} {text_of(i + 1, 9)} {i % 9000 + 1000}" for i in range(3000)]
+    prose = ["The key point is the account of a passport office"] * 20
+    secrets = {"Login password: summer2024 for you": "summer2024", "the pin: 4821 opens": "4821", "Password=hunter, he said": "hunter"}
+    docs = documents(spark, codes + prose + list(secrets))
+    rows = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    want = {}
+    for i, (text, value) in enumerate(secrets.items(), len(codes) + len(prose)):
+        want[i] = f"secret:{text.index(value)}:{text.index(value) + len(value)}"
+    assert {i: spans for i, spans in rows.items() if spans} == want
+
+
 def test_tokens_of_lines_add_up_to_one_encoding(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     docs = documents(spark, texts() + ["a\n\n\n  b\r\n\n", "日本\n語𝒳\n"])
