@@ -1,7 +1,7 @@
 """Domain-free DataFrame operators used by the jobs."""
 
 from roadstar.operators.asof import latest_within, longest_gap, nearest_instants, nearest_matches
-from roadstar.operators.keys import dense_key, next_keys
+from roadstar.operators.keys import dense_key, next_keys, number_rows
 from roadstar.operators.reshape import conform_schema, union_all, union_distinct, unpivot_by_dimension
 from roadstar.operators.stats import lower_quantile
 
@@ -14,6 +14,7 @@ __all__ = [
     "nearest_instants",
     "nearest_matches",
     "next_keys",
+    "number_rows",
     "union_all",
     "union_distinct",
     "unpivot_by_dimension",
