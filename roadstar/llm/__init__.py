@@ -13,4 +13,7 @@ taking ``(spark, location)`` that applies it to the tables at a location:
 * ``language_model``   log-probabilities of texts under a log-bilinear model.
 * ``personal_data``    spans of personal data found by voting labelers.
 * ``decontamination``  passages of evaluation benchmarks found in documents.
+* ``manifest``         a Merkle tree over all rows, with a proof for each.
+* ``dialogues``        conversations repaired at least cost.
+* ``neighbours``       nearest neighbours of vectors.
 """
