@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from roadstar.operators.reshape import union_all
 from roadstar.schemas import RAW_TABLES, TRAFFIC_COUNTS
 from roadstar.session import use_utc
-from roadstar.sources.files import scan_text
+from roadstar.sources.files import CSV_FORMAT, scan_large_csv, scan_text
 
 
 def table_path(location: str, name: str) -> str:
@@ -69,15 +69,6 @@ class RawInputs:
         return read_table(self.spark, self.location, "authority_files")
 
 
-# Delivered text keeps its exact value: NULL is an empty field, empty text a quoted one.
-CSV_FORMAT = {
-    "header": True,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 # Spark reads empty text as NULL unless it is given another value, which no file holds.
 EMPTY_TEXT = "\0empty text\0"
 
@@ -93,23 +84,21 @@ def read_count_shards(
     ``paths`` maps a shard name to its file or folder of files. Columns are bound by
     header name, so a shard whose columns are reordered yields the same rows; a file
     that lacks a column (other than ``shard``) fails, as does a count column holding
-    text that is no integer. The shard name is kept in a ``shard`` column. Values may
-    hold line breaks, so one task reads a whole CSV file: deliver large shards as
-    several files.
+    text that is no integer. The shard name is kept in a ``shard`` column. A large CSV
+    file is read by many tasks, though its values may hold line breaks.
     """
     frames = []
     declared = {f.name: f for f in schema.fields}
     for shard, path in paths.items():
         if file_format == "csv":
             # CSV binds columns by position, so order the declared types as this file's header does.
-            reader = spark.read.options(**CSV_FORMAT, emptyValue=EMPTY_TEXT)
-            header = reader.csv(path).columns
+            header = spark.read.options(**CSV_FORMAT).csv(path).columns
             unknown = [c for c in header if c not in declared]
             if unknown:
                 raise ValueError(f"{path}: columns {unknown} are not in the declared schema")
             _require([c for c in declared if c != "shard"], header, path)
             file_schema = T.StructType([declared[c] for c in header])
-            df = reader.option("mode", "FAILFAST").option("enforceSchema", False).schema(file_schema).csv(path)
+            df = scan_large_csv(spark, path, file_schema, emptyValue=EMPTY_TEXT)
             texts = [f.name for f in file_schema if f.dataType == T.StringType()]
             df = df.replace(EMPTY_TEXT, "", texts)
         else:

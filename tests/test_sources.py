@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadstar.schemas import SHARDS, TRAFFIC_COUNTS
 from roadstar.sources import read_count_shards, scan_csv, scan_text
-from roadstar.sources.raw import CSV_FORMAT, DeliveredInputs, read_table
+from roadstar.sources.files import CSV_FORMAT, csv_records, scan_large_csv
+from roadstar.sources.raw import DeliveredInputs, read_table
 from tests.compare import rows_of_spark
 from tests.rows import count_row, counts, ts
 
@@ -62,3 +63,38 @@ def test_delivered_text_keeps_its_exact_value(spark, tmp_path):
     stamp = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     rows.drop("shard").write.options(**CSV_FORMAT, timestampFormat=stamp).csv(str(tmp_path / "traffic_counts" / "shard=north_england"))
     assert rows_of_spark(DeliveredInputs.at(spark, str(tmp_path)).counts()) == rows_of_spark(rows)
+
+
+@pytest.fixture
+def small_pieces(spark):
+    """Cut files into pieces of a few bytes, as large files are cut into large ones."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("broken", [True, False])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, small_pieces, broken):
+    # Made-up values; some are longer than a piece, and some end or begin with quotes or line breaks.
+    odd = ["", None, '"', 'a "b"', "x,y", " outer ", "é", "cr\rhere", "z" * 300]
+    odd += ["\n", "two\nlines", '"\n"', "a\n\n\nb", 'q"\n,"r', "long\n" * 50] if broken else []
+    rows = [(i, odd[i * 7 % len(odd)], odd[i % len(odd)]) for i in range(300)]
+    table = spark.createDataFrame(rows, "id int, name string, note string")
+    for part in range(2):
+        table.where(f"id % 2 = {part}").coalesce(1).write.options(**CSV_FORMAT).mode("append").csv(str(tmp_path / "names"))
+    path = str(tmp_path / "names")
+    one_task = spark.read.options(**CSV_FORMAT, emptyValue="empty").schema(table.schema).csv(path)
+    in_pieces = scan_large_csv(spark, path, table.schema, emptyValue="empty")
+    assert rows_of_spark(in_pieces) == rows_of_spark(one_task) == rows_of_spark(table.replace("", "empty"))
+    assert spark.read.text(path, lineSep="\n").rdd.getNumPartitions() > 50
+    assert csv_records(spark, path).where("is_header").count() == 2
+
+
+def test_files_with_different_headers_fail(spark, tmp_path):
+    for name, header in (("a", "id,name"), ("b", "name,id")):
+        (tmp_path / f"{name}.csv").write_text(f'{header}\n1,"two\nlines"\n')
+    with pytest.raises(Exception, match="header"):
+        scan_large_csv(spark, str(tmp_path), spark.createDataFrame([], "id string, name string").schema).collect()
