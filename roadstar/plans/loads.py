@@ -81,7 +81,11 @@ def load_facts(spark: SparkSession, location: str, database: str = DATABASE) ->
 
 def load_facts_with_weather(spark: SparkSession, location: str, database: str = f"{DATABASE}_with_weather") -> DataFrame:
     """The fact table with the nearest weather of every count."""
-    star = _star(spark, location)
+    return store_facts_with_weather(_star(spark, location), database)
+
+
+def store_facts_with_weather(star: Star, database: str) -> DataFrame:
+    """Store the facts with weather of a star schema, and the malformed lines of its log."""
     store_malformed_lines(star.weather_lines(), database)
     return _store(star.f_facts_with_weather(), "f_facts", database)
 

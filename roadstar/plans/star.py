@@ -31,6 +31,10 @@ class Star:
     def weather_lines(self) -> DataFrame:
         return self._get("weather_lines", self.inputs.weather_lines)
 
+    def use_weather_lines(self, lines: DataFrame) -> None:
+        """Read the weather from these lines instead of the inputs' own."""
+        self._cache["weather_lines"] = lines
+
     def d_vehicle(self) -> DataFrame:
         return self._get("d_vehicle", lambda: dim_vehicle(self.inputs.spark, self.counts().columns))
 
