@@ -11,7 +11,7 @@ from roadstar.plans.incremental import delivery_batches
 from roadstar.schemas import TRAFFIC_COUNTS
 from roadstar.session import measured
 from roadstar.sources.raw import RawInputs
-from roadstar.sources.slices import SlicedTable, semi_join
+from roadstar.sources.slices import SlicedTable
 
 ATTRIBUTES = [AUTHORITY, "road_name", "road_category", "road_type", "link_length_km"]
 ATTRIBUTE_COLUMNS = [(c, TRAFFIC_COUNTS[c].dataType.simpleString()) for c in ATTRIBUTES]
@@ -23,6 +23,8 @@ PERIOD_COLUMNS = [
     ("is_current", "boolean"),
     *ATTRIBUTE_COLUMNS,
 ]
+# Stored rows are partitioned by this group of count points.
+POINT_GROUP = "pmod(hash(count_point_id), 64)"
 
 
 def latest_days(days: DataFrame) -> DataFrame:
@@ -56,9 +58,9 @@ def merge_point_history(days: SlicedTable, history: SlicedTable, batch: DataFram
     """
     fresh = latest_days(batch.where(F.col("count_date").isNotNull()).withColumn("day", utc_date("count_date"))).persist()
     points = measured(fresh.select("count_point_id").distinct())
-    known = semi_join(days.read(), points, ["count_point_id"])
+    known = days.read(points)
     days.replace(points, latest_days(known.unionByName(fresh)))
-    history.replace(points, attribute_periods(semi_join(days.read(), points, ["count_point_id"])))
+    history.replace(points, attribute_periods(days.read(points)))
     points.unpersist()
     fresh.unpersist()
 
@@ -66,8 +68,8 @@ def merge_point_history(days: SlicedTable, history: SlicedTable, batch: DataFram
 def count_point_history(spark: SparkSession, location: str, database: str = "traffic_point_history") -> DataFrame:
     """The count-point history, merged delivery by delivery into a stored history table."""
     counts = RawInputs.at(spark, location).counts()
-    days = SlicedTable(spark, database, "count_point_days", DAY_COLUMNS, ["count_point_id"]).create_empty()
-    history = SlicedTable(spark, database, "count_point_history", PERIOD_COLUMNS, ["count_point_id"]).create_empty()
+    days = SlicedTable(spark, database, "count_point_days", DAY_COLUMNS, ["count_point_id"], part=POINT_GROUP).create_empty()
+    history = SlicedTable(spark, database, "count_point_history", PERIOD_COLUMNS, ["count_point_id"], part=POINT_GROUP).create_empty()
     for batch in delivery_batches(counts):
         merge_point_history(days, history, batch)
     return history.view()

@@ -35,14 +35,17 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{table}")
 
 
-def create_table(spark: SparkSession, database: str, table: str, columns: list[tuple[str, str]]) -> bool:
-    """Create one ORC table if missing; True if it was created."""
+def create_table(
+    spark: SparkSession, database: str, table: str, columns: list[tuple[str, str]], partitioned_by: str | None = None
+) -> bool:
+    """Create one ORC table if missing; True if it was created. A partition column is the last of ``columns``."""
     if table_exists(spark, database, table):
         return False
     location = ensure_database(spark, database)
     cols = ", ".join(f"`{n}` {t}" for n, t in columns)
+    parts = f"PARTITIONED BY (`{partitioned_by}`) " if partitioned_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(database)}.`{table}` ({cols}) USING orc "
+        f"CREATE TABLE IF NOT EXISTS {_quote(database)}.`{table}` ({cols}) USING orc {parts}"
         f"LOCATION '{location}/{table}/v-{uuid.uuid4().hex}'"
     )
     return True
