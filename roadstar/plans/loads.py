@@ -52,7 +52,7 @@ def store_malformed_lines(lines: DataFrame, database: str = DATABASE) -> DataFra
 def load_dim_vehicle(spark: SparkSession, location: str, database: str = DATABASE) -> DataFrame:
     """Append the vehicle list to an emptied ``d_vehicle``, after checking the counts' columns against it."""
     rows = _star(spark, location).d_vehicle()
-    catalog.reload_table(spark, rows, database, "d_vehicle", COLUMNS["d_vehicle"])
+    catalog.reload_table(spark, rows, database, "d_vehicle", COLUMNS["d_vehicle"], by_position=True)
     return spark.table(f"{database}.d_vehicle")
 
 

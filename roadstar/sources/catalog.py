@@ -10,6 +10,7 @@ that stops half-way) never sees a partly written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,14 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
 
 
 def create_table(
-    spark: SparkSession, database: str, table: str, columns: list[tuple[str, str]], partitioned_by: str | None = None
+    spark: SparkSession, database: str, table: str, columns: list[tuple[str, str]], partitioned_by: Sequence[str] = ()
 ) -> bool:
-    """Create one ORC table if missing; True if it was created. A partition column is the last of ``columns``."""
+    """Create one ORC table if missing; True if it was created. Partition columns are the last of ``columns``."""
     if table_exists(spark, database, table):
         return False
     location = ensure_database(spark, database)
     cols = ", ".join(f"`{n}` {t}" for n, t in columns)
-    parts = f"PARTITIONED BY (`{partitioned_by}`) " if partitioned_by else ""
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)}) " if partitioned_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(database)}.`{table}` ({cols}) USING orc {parts}"
         f"LOCATION '{location}/{table}/v-{uuid.uuid4().hex}'"
@@ -129,11 +130,19 @@ def build_mark(spark: SparkSession, database: str, table: str) -> str | None:
     return props.get(BUILD_PROPERTY)
 
 
-def reload_table(spark: SparkSession, df: DataFrame, database: str, table: str, columns: list[tuple[str, str]]) -> None:
+def reload_table(
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    table: str,
+    columns: list[tuple[str, str]],
+    partitioned_by: Sequence[str] = (),
+    by_position: bool = False,
+) -> None:
     """Drop a table if present, recreate it and fill it."""
     drop_tables(spark, database, [table])
-    create_table(spark, database, table, columns)
-    append_table(spark, df, database, table)
+    create_table(spark, database, table, columns, partitioned_by)
+    append_table(spark, df, database, table, by_position)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
