@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstar.session import materialize
+from roadstar.session import materialize, measured
 
+# Members of a dimension that one task may put in order.
+ONE_TASK_ROWS = 1_000_000
 # Row ids of Spark hold the partition above this bit and the row's place in it below.
 PARTITION_BIT = 33
 
 
-def dense_key(df: DataFrame, order_by: list[str | Column], name: str, key_type: str = "bigint") -> DataFrame:
-    """Number the rows 1..n in the given order and put the key first.
+def dense_key(df: DataFrame, order_by: Sequence[str], name: str, key_type: str = "bigint") -> DataFrame:
+    """Number the rows 1..n in the given order, NULLs first, and put the key first.
 
     The numbering depends only on the set of rows and the order, never on
-    file order or partitioning. The window has no partition, so it runs in a
-    single task: use it on a dimension's distinct members (bounded by the
-    vocabulary of the data, not by its volume), never on facts.
+    file order or partitioning. The rows are computed once and counted: up to
+    ``ONE_TASK_ROWS`` are numbered by one task, more of them range by range.
     """
-    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(key_type))
-    return numbered.select(name, *[c for c in df.columns])
+    members = measured(df)
+    if members.count() <= ONE_TASK_ROWS:
+        place = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]))
+        numbered = members.withColumn(name, place)
+    else:
+        numbered = number_rows(members, [], order_by, name).withColumn(name, F.col(name) + 1)
+    return numbered.select(F.col(name).cast(key_type).alias(name), *df.columns)
 
 
 def next_keys(new_members: DataFrame, order_by: list[str], name: str, offset: Column | int) -> DataFrame:
@@ -49,6 +55,13 @@ def number_rows(df: DataFrame, within: Sequence[str], order_by: Sequence[str], n
     rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
     rows = materialize(rows).withColumn("_range", F.shiftright("_row", PARTITION_BIT))
     runs = rows.groupBy("_range", *within).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    if not within:
+        # One number per range: the driver adds them up.
+        sizes = [(r["_range"], r["_first"], r["_rows"]) for r in runs.orderBy("_range").collect()]
+        before = [0, *accumulate(size for _, _, size in sizes)]
+        shifts = [(part, start - first) for (part, first, _), start in zip(sizes, before, strict=False)]
+        known = F.broadcast(df.sparkSession.createDataFrame(shifts, "_range long, _shift long"))
+        return rows.join(known, "_range").select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
         F.col("_range").alias("_in"),

@@ -46,7 +46,12 @@ def road_pairs(counts: DataFrame) -> DataFrame:
 
 def dim_roads(counts: DataFrame) -> DataFrame:
     """d_roads: one row per distinct category and type pair, ids 1..n in binary order, NULL first."""
-    return dense_key(road_pairs(counts), ["road_category", "road_type"], "id")
+    return number_roads(road_pairs(counts))
+
+
+def number_roads(pairs: DataFrame) -> DataFrame:
+    """d_roads from its distinct pairs."""
+    return dense_key(pairs, ["road_category", "road_type"], "id")
 
 
 def dim_roads_ranked(counts: DataFrame) -> DataFrame:
@@ -60,8 +65,12 @@ def dim_time(counts: DataFrame) -> DataFrame:
     Deduplication runs after T is derived, so hour 24 of one day and hour 0 of
     the next give one row. A NULL T gives one all-NULL row.
     """
-    hours = counts.select(count_hour().alias("timestamp")).distinct()
-    return hours.select("timestamp", *calendar_parts("timestamp"))
+    return time_members(counts.select(count_hour().alias("timestamp")))
+
+
+def time_members(hours: DataFrame) -> DataFrame:
+    """d_time from the count hours in ``timestamp``, repeated or not."""
+    return hours.select("timestamp").distinct().select("timestamp", *calendar_parts("timestamp"))
 
 
 def dim_time_keyed(counts: DataFrame) -> DataFrame:

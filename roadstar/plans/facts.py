@@ -94,15 +94,29 @@ def weather_matches(counts: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: local_authoirty_ons_code, timestamp, weather_timestamp, line_id,
     conditions, gap_seconds.
     """
-    pairs = counts.select(AUTHORITY, count_hour().alias("timestamp"))
+    return hour_matches(authority_hours(counts), lines)
+
+
+def authority_hours(counts: DataFrame) -> DataFrame:
+    """The authority and count hour of every count row."""
+    return counts.select(AUTHORITY, count_hour().alias("timestamp"))
+
+
+def hour_matches(hours: DataFrame, lines: DataFrame) -> DataFrame:
+    """The matches of :func:`weather_matches` for given authority hours, repeated or not."""
     reports = usable_reports(lines).select(
         F.col("region").alias(AUTHORITY), "weather_timestamp", "line_id", "conditions"
     )
-    return nearest_matches(pairs, reports, AUTHORITY, "timestamp", "weather_timestamp")
+    return nearest_matches(hours, reports, AUTHORITY, "timestamp", "weather_timestamp")
 
 
 def facts_with_weather(
-    counts: DataFrame, lines: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, d_weather: DataFrame
+    counts: DataFrame,
+    lines: DataFrame,
+    d_roads: DataFrame,
+    d_vehicle: DataFrame,
+    d_weather: DataFrame,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """f_facts with the weather reported nearest in time in the same authority.
 
@@ -114,9 +128,10 @@ def facts_with_weather(
     The nearest search runs on distinct authority hours and the matches are
     keyed to d_weather before they meet the count rows, so the one shuffle
     of count rows (on authority and hour) carries one row per count, and the
-    eleven-fold unpivot happens after it.
+    eleven-fold unpivot happens after it. ``hours`` are the authority hours of the
+    counts (see :func:`authority_hours`), if they are known already.
     """
-    matches = weather_matches(counts, lines)
+    matches = hour_matches(authority_hours(counts) if hours is None else hours, lines)
     keyed = matches.join(d_weather.select(F.col("conditions"), F.col("index").alias("_weather_id")), "conditions").select(
         AUTHORITY, "timestamp", "_weather_id"
     )

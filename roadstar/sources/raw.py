@@ -41,6 +41,9 @@ def _require(columns: list[str], present: list[str], path: str) -> None:
         raise ValueError(f"{path}: columns {missing} are missing")
 
 
+BUILT_FROM = ["traffic_counts", "weather_log", "authorities", "regions"]
+
+
 @dataclass
 class RawInputs:
     """The raw inputs at one location, read lazily."""
@@ -65,6 +68,17 @@ class RawInputs:
     def regions(self) -> DataFrame:
         return read_table(self.spark, self.location, "regions")
 
+    def files(self) -> DataFrame:
+        """The files of the four tables that a warehouse is built from: ``path, length, modificationTime``.
+
+        Only the listing is read, not the files' content.
+        """
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load([self._path(name) for name in BUILT_FROM]).select("path", "length", "modificationTime")
+
+    def _path(self, name: str) -> str:
+        return table_path(self.location, name)
+
     def authority_files(self) -> DataFrame:
         return read_table(self.spark, self.location, "authority_files")
 
@@ -120,8 +134,11 @@ class DeliveredInputs(RawInputs):
 
     record_separator: str = "\n"
 
+    def _path(self, name: str) -> str:
+        return f"{self.location.rstrip('/')}/{name}"
+
     def _shards(self, name: str) -> DataFrame:
-        folder = f"{self.location.rstrip('/')}/{name}"
+        folder = self._path(name)
         # Only the listing is read, not the files' content.
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
         names = files.select(F.regexp_extract("path", "/shard=([^/]+)/", 1)).distinct().collect()
@@ -140,6 +157,6 @@ class DeliveredInputs(RawInputs):
         return self._shards("regions")
 
     def weather_lines(self) -> DataFrame:
-        log = scan_text(self.spark, f"{self.location.rstrip('/')}/weather_log", self.record_separator)
+        log = scan_text(self.spark, self._path("weather_log"), self.record_separator)
         received = F.col("_metadata.file_modification_time").alias("received_at")
         return log.select(F.monotonically_increasing_id().alias("line_id"), "value", received)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from roadstar.operators.keys import number_rows
+from roadstar.operators import keys
+from roadstar.operators.keys import dense_key, number_rows
 
 
 def test_places_follow_the_order_within_each_group(spark):
@@ -18,3 +19,13 @@ def test_places_follow_the_order_within_each_group(spark):
     for places in groups.values():
         assert sorted(places) == list(range(len(places)))
         assert [places[i] for i in range(len(places))] == sorted(places.values())
+
+
+def test_large_dimensions_get_the_same_keys_without_a_single_task(spark, monkeypatch):
+    rows = [(None if i == 5 else f"m{i * 37 % 1_000}", i % 3) for i in range(1_000)]
+    df = spark.createDataFrame(rows, "member string, part int").repartition(9)
+    small = dense_key(df, ["member", "part"], "id")
+    monkeypatch.setattr(keys, "ONE_TASK_ROWS", 10)
+    large = dense_key(df, ["member", "part"], "id")
+    assert "Window" not in large._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))

@@ -76,3 +76,19 @@ def test_prototype_tables_reload(spark, sf001):
         times = loads.load_dim_time_keyed(spark, sf001, "wh_proto")
     assert_same_rows(roads, duck(sf001), DIM_ROADS_RANKED_SQL)
     assert_same_rows(times, duck(sf001), DIM_TIME_KEYED_SQL)
+
+
+@pytest.mark.parametrize("with_weather", [False, True])
+def test_a_build_reads_the_counts_twice(spark, sf001, monkeypatch, with_weather):
+    rows = wh.RawInputs.at(spark, sf001).counts()
+    passed = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        passed.add(1)
+        return value
+
+    # Python sees each row that a scan returns.
+    seen = rows.withColumn("road_category", F.udf(note, "string").asNondeterministic()("road_category"))
+    monkeypatch.setattr(wh.RawInputs, "counts", lambda _: seen)
+    wh.build_warehouse(spark, sf001, "wh_scans", with_weather)
+    assert passed.value <= 2 * rows.count()
