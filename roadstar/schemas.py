@@ -95,12 +95,32 @@ AUTHORITY_FILES = T.StructType(
     ]
 )
 
+COUNT_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("shard", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("withdraws", T.LongType()),
+    ]
+)
+
+DELIVERED_RECORDS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]
+)
+
 RAW_TABLES = {
     "traffic_counts": TRAFFIC_COUNTS,
     "weather_log": WEATHER_LOG,
     "authorities": AUTHORITIES,
     "regions": REGIONS,
     "authority_files": AUTHORITY_FILES,
+    "count_deliveries": COUNT_DELIVERIES,
+    "delivered_records": DELIVERED_RECORDS,
 }
 
 # Warehouse tables: fixed column order and types. The fact column

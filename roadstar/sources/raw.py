@@ -82,6 +82,12 @@ class RawInputs:
     def authority_files(self) -> DataFrame:
         return read_table(self.spark, self.location, "authority_files")
 
+    def deliveries(self) -> DataFrame:
+        return read_table(self.spark, self.location, "count_deliveries")
+
+    def delivered_records(self) -> DataFrame:
+        return read_table(self.spark, self.location, "delivered_records")
+
 
 # Spark reads empty text as NULL unless it is given another value, which no file holds.
 EMPTY_TEXT = "\0empty text\0"

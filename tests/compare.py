@@ -10,7 +10,16 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ["traffic_counts", "weather_log", "authorities", "regions", "authority_files"]
+RAW_TABLES = [
+    "traffic_counts",
+    "weather_log",
+    "authorities",
+    "regions",
+    "authority_files",
+    "count_deliveries",
+    "delivered_records",
+    "station_reports",
+]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
