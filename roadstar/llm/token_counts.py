@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +26,9 @@ from roadstar.llm.common import table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern sees it. The tokenizer can't look ahead from runs of about a million.
+LONG_RUN = 10_000
+WHITE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 COUNTS = T.StructType(
     [
@@ -47,10 +51,33 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+@cache
+def load_whole_encoding(path: str) -> tiktoken.Encoding:
+    """The same tokens for text that is one piece already."""
+    encoding, _ = load_encoding(path)
+    return tiktoken.Encoding(f"{encoding.name}-whole", pat_str="(?s).+", mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern never joins white space to what precedes it, and takes a run up to its
+    last character as one piece. So such pieces are encoded on their own, and the last
+    character with the text that follows it.
+    """
+    encoding, _ = load_encoding(path)
+    found, done = [], 0
+    for run in WHITE_RUN.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        found += [encoding.encode_to_numpy(text[done : run.start()]), load_whole_encoding(path).encode_to_numpy(text[run.start() : end])]
+        done = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[done:])])
+
+
 def token_starts(text: str, path: str) -> np.ndarray:
     """For each token of the whole text, the character in which it begins; at the end, the text's length."""
-    encoding, sizes = load_encoding(path)
-    ends = np.cumsum(sizes[encoding.encode_to_numpy(text)])
+    _, sizes = load_encoding(path)
+    ends = np.cumsum(sizes[encode(text, path)])
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
     # Bytes of the form 10xxxxxx continue a character; a token that begins with one begins within it.
     character = np.cumsum((data & 0xC0) != 0x80) - 1

@@ -109,6 +109,38 @@ def test_tokens_of_lines_add_up_to_one_encoding(spark):
         assert sum(r["n_tokens"] for r in own) == own[0]["doc_tokens"] == len(encoding.encode_ordinary(whole))
 
 
+def test_tokens_belong_to_the_line_they_begin_in(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    encoding, _ = token_counts.load_encoding(path)
+    for text in [*texts()[3:7], "a\n\n\n  b\r\n\n", "日本\n語𝒳\n\n\n x", "\n", " \n \n.", "x\n" * 30]:
+        lines = text.split("\n")
+        line_of = [i for i, line in enumerate(lines) for _ in line + "\n"]
+        begun, crossing, done = Counter(), Counter(), b""
+        for token in encoding.encode_ordinary(text):
+            first = len((done + b"?").decode(errors="ignore")) - 1
+            data = encoding.decode_single_token_bytes(token)
+            if data[0] & 0xC0 == 0x80:
+                # It continues a character that has begun already.
+                first = len(done.decode(errors="ignore"))
+            done += data
+            last = len(done.decode(errors="ignore")) - (len(done.decode(errors="ignore").encode()) == len(done))
+            begun[line_of[first]] += 1
+            crossing[line_of[first]] += line_of[max(first, last)] > line_of[first]
+        section, _, _, n_tokens, n_crossing = token_counts.count_sections(text, path)
+        assert {i: (n, c) for i, n, c in zip(section, n_tokens, n_crossing, strict=True) if n} == {i: (begun[i], crossing[i]) for i in begun}
+
+
+def test_white_space_of_any_length_is_counted(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    encoding, _ = token_counts.load_encoding(path)
+    for white in (" ", "\t", "\n", " \n", "\u3000"):
+        for around in ("a{}b", "{}", "{}!", "x {} 1", "a{}b{}c", "é{}\n"):
+            text = around.replace("{}", white * 20_000)
+            assert token_counts.encode(text, path).tolist() == encoding.encode_ordinary(text)
+        section, *_, n_tokens, _ = token_counts.count_sections(white * 3_000_000 + "end", path)
+        assert n_tokens.sum() > 0
+
+
 def test_pages_come_back_from_archives(spark, tmp_path):
     html = [None, "", "<p>Ünï</p>\r\n\r\nWARC/1.1", "same", "same", "x" * 3_000_000, "same"]
     rows = [(i, None if i % 2 else f"http://example.org/{i}\nx", h, "n") for i, h in enumerate(html)]
