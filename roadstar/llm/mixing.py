@@ -4,7 +4,8 @@ Each source is a queue of its documents in shuffled order. Its virtual clock
 advances by words served over the source's target, so a document's virtual
 finish time is the source's words up to its end divided by that target. All
 queues are merged by finish time and cut where the words taken reach the total
-budget; since the targets add up to the budget, every source stops near its own.
+budget. Documents that are being served at the cut are taken in part, so that
+every source stops within a word of its target, however few documents it has.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ def mix(
 
     Needs ``doc_id, text, source``; further columns are ignored. Returns
     ``doc_id, size, source_size, target, taken``; ``taken / size`` is the number
-    of copies, 0 to ``most``. NULL and empty texts have size 0 and nothing taken.
+    of copies, 0 to ``most``, and a fraction for a document that is cut, one per
+    source. NULL and empty texts have size 0 and nothing taken.
     A NULL source is a source of its own. Repeated rows each stand for
     themselves. The shuffle hashes ids, so reruns agree.
     """
@@ -77,8 +79,7 @@ def mix(
 
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     cut = _cut_time(served, budget, most, slices)
-    copies = sum(F.when(_finish(k) <= cut, 1).otherwise(0) for k in range(most))
-    taken = F.when(F.col("size") > 0, F.col("size") * copies).otherwise(0).cast("long")
+    taken = sum(F.when(_finish(k) <= min(cut, 1.0), F.col("size")).otherwise(_part(k)) for k in range(most)).cast("long")
     return served.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
@@ -87,6 +88,12 @@ def _finish(copy: int):
     return (F.col("served") + copy * F.col("source_size")) / F.col("target")
 
 
+def _part(copy: int):
+    """The words of a document that its source still needs when the document's turn comes."""
+    before = F.col("served") - F.col("size") + copy * F.col("source_size")
+    return F.least("size", F.greatest(F.lit(0), F.floor("target") - before))
+
+
 def _cut_time(served: DataFrame, budget: float, most: int, slices: int) -> float:
     """The last finish time at which the merged queues have served no more than the budget."""
     finish = F.explode(F.array(*[_finish(k) for k in range(most)]))
@@ -101,11 +108,15 @@ def _cut_time(served: DataFrame, budget: float, most: int, slices: int) -> float
 def take_mix(docs: DataFrame) -> DataFrame:
     """All columns of ``docs``, each row as often as the mix takes it; rows that it leaves out are gone.
 
-    Rows that repeat an id are taken equally often. Rows without an id go.
+    Documents stay whole: one that is cut is taken if at least half of it is. Rows
+    that repeat an id, or have none, are taken equally often.
     """
-    taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken DIV size")).alias("_copies"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return docs.join(taken, "doc_id").withColumn("_copy", copies).select(docs.columns)
+    copies = F.max(F.round(F.col("taken") / F.col("size"))).cast("int")
+    taken = mix(docs).where("taken > 0").groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
+    # The row travels as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.join(taken, rows["row"]["doc_id"].eqNullSafe(taken["doc_id"]))
+    return found.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -73,15 +73,19 @@ def _place_groups(sizes: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_shard(rows: DataFrame, group: Column, placed: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``shard`` to rows, by two lookups of bounded size."""
+    """Add ``shard`` to rows, by two lookups of bounded size. Rows travel as one value, so their columns may have any names."""
     alone, bundled = placed
-    named = rows.withColumn("_group", group).withColumn("_bundle", _bundle(F.col("_group")))
+    named = rows.select(F.struct("*").alias("row"), group.alias("_group")).withColumn("_bundle", _bundle(F.col("_group")))
     named = named.join(alone, "_group", "left").join(bundled, "_bundle", "left")
-    return named.withColumn("shard", F.coalesce("_alone", "_bundled")).drop("_group", "_bundle", "_alone", "_bundled")
+    kept = [F.col("row")[c].alias(c) for c in rows.columns if c != "shard"]
+    return named.select(*kept, F.coalesce("_alone", "_bundled").alias("shard"))
 
 
 def add_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """All columns and rows of ``docs`` with their ``shard``, placed as by :func:`shard`, without a shuffle of texts."""
+    """All columns and rows of ``docs`` with their ``shard``, placed as by :func:`shard`, without a shuffle of texts.
+
+    An earlier column ``shard`` is replaced.
+    """
     text = F.col("text")
     placed = _place_groups(materialize(docs.select(_group(text).alias("group"), _size(text).alias("size"))), shards)
     return _with_shard(docs, _group(text), placed)

@@ -15,13 +15,13 @@ from tests.llm.rows import documents, text_of, texts
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def test_mix_reaches_targets_by_whole_documents(spark):
+def test_mix_reaches_targets(spark):
     docs = documents(spark, texts() + [text_of(i, 40) for i in range(400)])
     rows = mixing.mix(docs, rows_per_slice=50).collect()
     assert len(rows) == docs.count()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix(docs.repartition(5), rows_per_slice=50).collect()))
     size = {r["doc_id"]: len(WORD.findall(r["text"] or "")) for r in docs.collect()}
-    assert all(r["size"] == size[r["doc_id"]] and r["taken"] in (0, r["size"], 2 * r["size"]) for r in rows)
+    assert all(r["size"] == size[r["doc_id"]] and 0 <= r["taken"] <= 2 * r["size"] for r in rows)
     source = {r["doc_id"]: r["source"] for r in docs.collect()}
     total, taken, target = defaultdict(int), defaultdict(int), {}
     for r in rows:
@@ -37,7 +37,23 @@ def test_mix_reaches_targets_by_whole_documents(spark):
         left -= sum(2 * total[s] for s in full)
         free = {s: w for s, w in free.items() if s not in want}
     assert target == pytest.approx(want)
-    assert all(abs(taken[s] - target[s]) <= 2 * max(size.values()) for s in total)
+    assert all(0 <= target[s] - taken[s] < 1.001 for s in total)
+    # All but one document a source are taken whole.
+    cut = Counter(source[r["doc_id"]] for r in rows if r["size"] and r["taken"] % r["size"])
+    assert set(cut.values()) <= {1}
+
+
+def test_rows_keep_columns_of_any_name_and_missing_ids(spark):
+    schema = "doc_id long, text string, source string, row int, copies int, _copies int, _group int, _bundle int, _alone int, shard int"
+    rows = [(None if i % 10 == 0 else i, text_of(i, 30), "ab"[i % 2], *range(7)) for i in range(60)]
+    docs = spark.createDataFrame(rows, schema)
+    mixed = mixing.take_mix(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert any(r["doc_id"] is None for r in mixed.collect())
+    dealt = sharding.add_shards(docs, shards=3)
+    assert dealt.columns == docs.columns
+    assert sorted(map(str, (tuple(r)[:-1] for r in dealt.collect()))) == sorted(str(r[:-1]) for r in rows)
 
 
 def test_shards_are_even_whole_groups_with_gapless_slots(spark):
