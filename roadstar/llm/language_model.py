@@ -1,12 +1,13 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 A token belongs to a class: the most frequent tokens have one each, all others
-share one by their last character. The network predicts the class of a token
-from the two before it; within a shared class a token has its share of the
-corpus counts. The network's score is bilinear in learned vectors of context and
-target. It is trained in numpy with noise-contrastive estimation on the counts of
-all class triples in the training texts, and one batched matrix product then
-gives the normalised log-probability of every class in every context.
+share one by their last character. One network predicts the class of a token
+from the two before it, another the word within its class. Every word that is
+frequent enough to learn about has a vector of its own; all rarer words of a
+class are predicted as one, and share its probability by their counts. Both scores
+are bilinear in learned vectors of context and target. They are trained in numpy with
+noise-contrastive estimation on counts from all training texts, and batched matrix
+products then give normalised log-probabilities for every context.
 
 Counts cover every training document. Documents are dealt into blocks, each small
 enough for one task; a block lists each of its words once, and gets back how
@@ -33,7 +34,13 @@ CLASSES = FREQUENT + SHARED
 DIMENSIONS = 24
 SMOOTHING = 0.1
 HELD_OUT_PART = 10
+# Words with a vector of their own: as frequent as this in number and in share. The vocabulary
+# grows with the corpus until it holds every word above the share, 1 / LEAST_SHARE at most.
+LEAST_COUNT, LEAST_SHARE = 50, 3e-6
+# A word's vector moves as if this many more tokens had followed no context in particular.
+PRIOR = 20
 DOCS_PER_BLOCK = 4_000
+BYTES_PER_BLOCK = 32_000_000
 DOCS_AT_ONCE = 1_000
 END = b"\n"  # the end of a text, as no word holds a line break
 
@@ -71,14 +78,29 @@ class Vocabulary(dict):
         return SHARED_CLASS[np.fromiter((word[-1] for word in self), np.int64, len(self))]
 
 
-def _classes(vocabulary: Vocabulary, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Class of each word: its place in ``frequent``, or else the class that it shares."""
-    classes = FREQUENT + vocabulary.shared()
-    if len(frequent):
-        order = np.argsort(frequent)
-        at = order[np.searchsorted(frequent, hashes, sorter=order).clip(max=len(frequent) - 1)]
-        classes = np.where(frequent[at] == hashes, at, classes)
-    return classes
+def _places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each word is in the sorted ``known``; -1 if it isn't."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
+
+
+class Words:
+    """The words that the networks know: those with a class of their own, and the members of shared classes."""
+
+    def __init__(self, frequent: list[int], members: list[int]):
+        self.frequent, self.members = np.sort(np.array(frequent, np.int64)), np.sort(np.array(members, np.int64))
+
+    def classes(self, vocabulary: Vocabulary, hashes: np.ndarray) -> np.ndarray:
+        """Class of each word: its own, or else the one that it shares."""
+        own = _places(hashes, self.frequent)
+        return np.where(own >= 0, own, FREQUENT + vocabulary.shared())
+
+    def within(self, classes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Number of each word within the shared classes: a member's own, or one for all others of its class; else -1."""
+        member = _places(hashes, self.members)
+        return np.where(classes < FREQUENT, -1, np.where(member >= 0, member, len(self.members) + classes - FREQUENT))
 
 
 def _contexts(classes: np.ndarray, end: int) -> np.ndarray:
@@ -98,19 +120,65 @@ def _block_words(docs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"word": vocabulary.hashes(), "block": docs["block"].iloc[0], "shared": vocabulary.shared(), "n": n})
 
 
-def _triples(batches: Iterator[pd.DataFrame], frequent: np.ndarray, end: int) -> Iterator[pd.DataFrame]:
-    """How often each class follows each context in one task's training documents."""
+def _triples(batches: Iterator[pd.DataFrame], words: Words, end: int) -> Iterator[pd.DataFrame]:
+    """How often each class follows each context in one task's training documents, and each word its last class.
+
+    Rows of words have their class in ``shared``, which is -1 for triples of classes.
+    """
     seen = np.zeros(CLASSES**3, np.int64)
+    pairs = np.zeros((len(words.members) + SHARED) * CLASSES, np.int32)
+    home = np.append(np.full(len(words.members), -1), np.arange(SHARED))
     for batch in batches:
         texts = batch["text"][~batch["held_out"]]
         for start in range(0, len(texts), DOCS_AT_ONCE):
             vocabulary = Vocabulary()
             rows = [vocabulary.tokens(text) for text in texts[start : start + DOCS_AT_ONCE]]
-            classes = _classes(vocabulary, vocabulary.hashes(), frequent)
+            hashes = vocabulary.hashes()
+            classes = words.classes(vocabulary, hashes)
+            within = words.within(classes, hashes)
+            home[within[within >= 0]] = classes[within >= 0] - FREQUENT
             for row in rows:
-                np.add.at(seen, _contexts(classes[row], end) * CLASSES + classes[row], 1)
+                contexts, own = _contexts(classes[row], end), within[row]
+                np.add.at(seen, contexts * CLASSES + classes[row], 1)
+                np.add.at(pairs, (own * CLASSES + contexts % CLASSES)[own >= 0], 1)
     found = np.flatnonzero(seen)
-    yield pd.DataFrame({"triple": found, "n": seen[found]})
+    yield pd.DataFrame({"triple": found, "shared": -1, "n": seen[found]})
+    found = np.flatnonzero(pairs)
+    yield pd.DataFrame({"triple": found, "shared": home[found // CLASSES], "n": pairs[found]})
+
+
+def train_words(counts: np.ndarray, steps: int = 80, noise: int = 32, seed: int = 7) -> np.ndarray:
+    """Log10-probability of each word of a class (columns) after each class (rows), by noise-contrastive estimation.
+
+    ``counts`` says how often each word followed each class. The network learns to tell
+    the words that followed from ``noise`` times as many drawn by frequency; as counts
+    are small, each step takes all of them with the expected noise.
+    """
+    rng = np.random.default_rng(seed)
+    share = (counts.sum(axis=0) + SMOOTHING) / (counts + SMOOTHING / len(counts)).sum()
+    drawn = (noise * counts.sum(axis=1, keepdims=True) * share).astype(np.float32)
+    counts = counts.astype(np.float32)
+    net = [rng.normal(0, 0.1, (n, DIMENSIONS)).astype(np.float32) for n in counts.shape]
+    squares = [np.full_like(p, 1e-6) for p in net]
+    for step in range(steps):
+        context, word = net
+        chance = 1 / (1 + noise * np.exp(-(context @ word.T)))
+        off = (drawn + counts) * chance - counts
+        slopes = [off @ word + PRIOR * context, off.T @ context + PRIOR * word]
+        for values, slope, square in zip(net, slopes, squares, strict=True):
+            square += 0.1 * (slope**2 - square)
+            values -= 0.1 * (1 - step / steps) * slope / (np.sqrt(square) + 1e-6)
+    scores = net[0] @ net[1].T + np.log(share)
+    scores -= scores.max(axis=1, keepdims=True)
+    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+
+
+def _train_class(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Train the network of one shared class on its counts."""
+    words, at = np.unique(pairs["triple"] // CLASSES, return_inverse=True)
+    counts = np.zeros((CLASSES, len(words)))
+    counts[pairs["triple"] % CLASSES, at] = pairs["n"]
+    return pd.DataFrame({"word": words, "log_p": list(train_words(counts).T.astype(np.float32))})
 
 
 def train(triples: np.ndarray, n: np.ndarray, steps: int = 1500, batch: int = 1024, noise: int = 32, seed: int = 5) -> np.ndarray:
@@ -157,7 +225,8 @@ def score_texts(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFr
     id count as training texts. Repeated rows each count, and get equal scores.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_PART == 0, F.lit(False))
-    blocks = max(1, -(-docs.count() // docs_per_block))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-rows // docs_per_block), -(-size // BYTES_PER_BLOCK))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
     # The blocks are read three times; kept partitions that are lost with an executor are made again.
     dealt = docs.select("doc_id", "text", held_out.alias("held_out"), block.alias("block")).repartition(blocks, "block")
@@ -169,21 +238,28 @@ def score_texts(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFr
 
     known = counts.where("total > 0")
     frequent = [r["word"] for r in known.orderBy(F.desc("total"), "word").limit(FREQUENT).collect()]
-    rare = ~F.col("word").isin(frequent) if frequent else F.lit(True)
-    rows = known.groupBy("shared").agg(F.sum("total").alias("n"), F.count("*").alias("v"), *_rare_sums(rare)).collect()
-    tokens, types = sum(r["n"] for r in rows), sum(r["v"] for r in rows)
+    tokens, types = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
+    learnt = known.where(F.col("total") >= max(LEAST_COUNT, LEAST_SHARE * tokens)).where(~F.col("word").isin(frequent))
+    words = Words(frequent, learnt.select("word").toPandas()["word"].tolist())
     # One more token in each shared class stands for all that the training texts lack.
     mass = np.full(SHARED, SMOOTHING)
-    for r in rows:
-        mass[r["shared"]] += r["rare_n"] + SMOOTHING * r["rare_v"]
-
-    order = np.array(frequent, np.int64)
-    ending = xxhash.xxh64_intdigest(END)
-    ending = ending - 2**64 if ending >= 2**63 else ending
-    end = frequent.index(ending) if ending in frequent else FREQUENT + int(SHARED_CLASS[END[0]])
-    triples = dealt.mapInPandas(lambda b: _triples(b, order, end), "triple long, n long")
-    triples = triples.groupBy("triple").agg(F.sum("n").alias("n")).toPandas().sort_values("triple")  # at most CLASSES**3 rows
+    rare = known.join(learnt.select("word"), "word", "left_anti").where(~F.col("word").isin(frequent))
+    for r in rare.groupBy("shared").agg(F.sum("total").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        mass[r["shared"]] += r["n"] + SMOOTHING * r["v"]
+
+    ending = np.array([xxhash.xxh64_intdigest(END)], np.uint64).view(np.int64)
+    own = int(_places(ending, words.frequent)[0])
+    end = own if own >= 0 else FREQUENT + int(SHARED_CLASS[END[0]])
+    gathered = dealt.mapInPandas(lambda b: _triples(b, words, end), "triple long, shared int, n long")
+    gathered = materialize(gathered.groupBy("triple", "shared").agg(F.sum("n").alias("n")))
+    triples = gathered.where("shared < 0").toPandas().sort_values("triple")  # at most CLASSES**3 rows
     log_p = train(triples["triple"].to_numpy(), triples["n"].to_numpy()).astype(np.float32).ravel()
+    trained = gathered.where("shared >= 0").groupBy("shared").applyInPandas(_train_class, "word long, log_p array<float>").toPandas()
+    # Words that no text has shown are not asked for, but for the rest of a class, which then is all of it.
+    log_word = np.zeros((len(words.members) + SHARED, CLASSES), np.float32)
+    if len(trained):
+        log_word[trained["word"]] = np.stack(trained["log_p"])
+    log_word = log_word.ravel()
 
     def score_block(docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         if docs.empty:
@@ -196,20 +272,18 @@ def score_texts(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFr
         # Words that other blocks have as well come with the total of all.
         place = np.argsort(hashes)
         count[place[np.searchsorted(hashes, totals["word"], sorter=place)]] = totals["total"]
-        classes = _classes(vocabulary, hashes, order)
+        classes = words.classes(vocabulary, hashes)
+        within = words.within(classes, hashes)
         base = np.log10((count + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
-        within = np.where(classes < FREQUENT, 0, np.log10((count + SMOOTHING) / mass[(classes - FREQUENT).clip(min=0)]))
-        out = np.array(
-            [
-                (
-                    len(row),
-                    (count[row] > 0).sum(),
-                    base[row].sum(),
-                    within[row].sum() + log_p[_contexts(classes[row], end) * CLASSES + classes[row]].sum(dtype=float),
-                )
-                for row in rows
-            ]
-        )
+        rest = np.where(within < len(words.members), 0, np.log10((count + SMOOTHING) / mass[(classes - FREQUENT).clip(min=0)]))
+
+        def log_probability(row: np.ndarray) -> float:
+            contexts, own = _contexts(classes[row], end), within[row]
+            of_class = log_p[contexts * CLASSES + classes[row]].sum(dtype=float)
+            of_word = log_word[(own * CLASSES + contexts % CLASSES)[own >= 0]].sum(dtype=float)
+            return of_class + of_word + rest[row].sum()
+
+        out = np.array([(len(row), (count[row] > 0).sum(), base[row].sum(), log_probability(row)) for row in rows])
         named = {"n_tokens": out[:, 0].astype(int), "n_known": out[:, 1].astype(int), "base": out[:, 2], "score": out[:, 3]}
         return pd.DataFrame({"doc_id": docs["doc_id"], "held_out": docs["held_out"], **named})
 
@@ -227,10 +301,6 @@ def score_texts(docs: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFr
     )
 
 
-def _rare_sums(rare):
-    return F.sum(F.when(rare, F.col("total")).otherwise(0)).alias("rare_n"), F.count(F.when(rare, 1)).alias("rare_v")
-
-
 def score_documents(spark: SparkSession, location: str) -> DataFrame:
     """Score the whole ``documents`` table at ``location``."""
     return score_texts(table(spark, location, "documents"))

@@ -54,6 +54,26 @@ def test_class_probabilities_add_up_to_one():
     assert (10**log_p).sum(axis=1) == pytest.approx(np.ones(96**2))
 
 
+def test_word_probabilities_add_up_to_one():
+    import numpy as np
+
+    counts = np.zeros((language_model.CLASSES, 5))
+    counts[3] = [80, 0, 0, 1, 0]
+    counts[4] = [0, 80, 0, 1, 0]
+    log_p = language_model.train_words(counts)
+    assert (10**log_p).sum(axis=1) == pytest.approx(np.ones(len(counts)), abs=1e-4)
+    assert log_p[3, 0] > log_p[4, 0] + 0.3 and log_p[4, 1] > log_p[3, 1] + 0.3
+
+
+def test_words_of_one_frequency_and_ending_are_told_apart(spark, monkeypatch):
+    # Seventy common words fill the classes of their own; of the two others, each follows one of them.
+    monkeypatch.setattr(language_model, "LEAST_COUNT", 20)
+    common = " ".join(f"c{i} c{i}" for i in range(70))
+    docs = documents(spark, [f"{common} c1 lionx c2 bearx"] * 60 + [f"{common} c1 bearx c2 lionx"] + [text_of(i, 50) for i in range(20)])
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs).collect()}
+    assert score[0] > score[60] + 0.3
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses, numbers and a token; the second card number fails its check digit.
     held = [
