@@ -113,6 +113,18 @@ DELIVERED_RECORDS = T.StructType(
     ]
 )
 
+STATION_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("local_authority_ons_code", T.StringType()),
+        T.StructField("time_zone", T.StringType()),
+        T.StructField("local_time", T.StringType()),
+        T.StructField("conditions", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 RAW_TABLES = {
     "traffic_counts": TRAFFIC_COUNTS,
     "weather_log": WEATHER_LOG,
@@ -121,6 +133,7 @@ RAW_TABLES = {
     "authority_files": AUTHORITY_FILES,
     "count_deliveries": COUNT_DELIVERIES,
     "delivered_records": DELIVERED_RECORDS,
+    "station_reports": STATION_REPORTS,
 }
 
 # Warehouse tables: fixed column order and types. The fact column

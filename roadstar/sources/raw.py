@@ -88,6 +88,9 @@ class RawInputs:
     def delivered_records(self) -> DataFrame:
         return read_table(self.spark, self.location, "delivered_records")
 
+    def station_reports(self) -> DataFrame:
+        return read_table(self.spark, self.location, "station_reports")
+
 
 # Spark reads empty text as NULL unless it is given another value, which no file holds.
 EMPTY_TEXT = "\0empty text\0"
