@@ -20,18 +20,21 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm.common import table
+from roadstar.llm.common import small, table
 from roadstar.session import checkpoint_root, materialize
 
 WRITTEN_AT = "2024-01-01T00:00:00Z"
-PAGES_PER_FILE = 5_000
+# An archive ends with the record that takes it to this size before compression.
+BYTES_PER_FILE = 64_000_000
 PIECE = 1 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -98,10 +101,10 @@ def inflate(source) -> Iterator[bytes]:
 
 def _replace(files: fs.FileSystem, path: str, write) -> None:
     """Write a file under another name, then move it into place."""
-    partial = f"{path}.{uuid.uuid4().hex}"
-    with files.open_output_stream(partial, compression=None) as out:
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    with files.open_output_stream(unfinished, compression=None) as out:
         write(out)
-    files.move(partial, path)
+    files.move(unfinished, path)
 
 
 def normalise(files: fs.FileSystem, source: str, target: str) -> list[dict]:
@@ -156,11 +159,24 @@ def _page_of(record_id: str | None) -> int | None:
     return int(record_id[len("<urn:page:") : -1]) if record_id else None
 
 
-def write_archives(pages: DataFrame, folder: str, pages_per_file: int = PAGES_PER_FILE) -> DataFrame:
+def _write_stream(out, pages: Iterator[tuple], bytes_per_file: int) -> None:
+    """Write pages as one gzip stream, until it is full or they end."""
+    size = 0
+    with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=6, mtime=0) as stream:
+        for page_id, url, html, response in pages:
+            payload = (html or "").encode("utf-8", "surrogatepass")
+            refers_to = int(response) if response else None
+            size += stream.write(format_record(page_record(page_id, url, payload, payload_digest(payload), refers_to)))
+            if size >= bytes_per_file:
+                return
+
+
+def write_archives(pages: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
     """Write a record for each page, in archives that are one gzip stream each; returns their ``path``.
 
     ``pages`` needs ``page_id, url, html``. Of pages with equal payloads the one
-    with the largest id is a response and the others are revisits of it.
+    with the largest id is a response and the others are revisits of it. Pages are
+    written as they are read, so a task holds few of them at a time, of any size.
     """
 
     @F.pandas_udf("string")
@@ -170,33 +186,21 @@ def write_archives(pages: DataFrame, folder: str, pages_per_file: int = PAGES_PE
     named = materialize(pages.select("page_id", digest("html").alias("digest")))
     # Pre-aggregated, so a payload shared by very many pages is one row per task here.
     first = named.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
-    revisits = named.join(first, "digest").where("page_id < response").select(F.col("page_id").alias("visit"), "response").distinct()
-    n = max(1, -(-named.count() // pages_per_file))
-
-    def file_of(page_id: str) -> Column:
-        return F.pmod(F.xxhash64(page_id), F.lit(n)).cast("int").alias("file")
+    revisits = named.join(first, "digest").where("page_id < response").select("page_id", F.col("response").cast("string")).distinct()
+    # Pages stay where they are unless very many of them are revisits.
+    known = pages.select("page_id", "url", "html").where("page_id IS NOT NULL").join(small(materialize(revisits)), "page_id", "left")
 
-    revisits = revisits.select("visit", "response", file_of("visit"))
-    dealt = pages.select("page_id", "url", "html", file_of("page_id")).where("page_id IS NOT NULL")
-
-    def write(key: tuple[int], group: pd.DataFrame, revisits: pd.DataFrame) -> pd.DataFrame:
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
-        name = f"pages-{key[0]:06d}.warc.gz"
-        group = group.sort_values(["page_id", "html"])
-        refers = dict(zip(revisits["visit"], revisits["response"], strict=True))
-
-        def records(out) -> None:
-            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=6, mtime=0) as stream:
-                for page_id, url, html in group[["page_id", "url", "html"]].itertuples(index=False):
-                    payload = (html or "").encode("utf-8", "surrogatepass")
-                    stream.write(format_record(page_record(page_id, url, payload, payload_digest(payload), refers.get(page_id))))
-
         store.create_dir(f"{base}/whole", recursive=True)
-        _replace(store, f"{base}/whole/{name}", records)
-        return pd.DataFrame({"path": [name]})
-
-    # Pages move once: what each file's pages refer to is brought to them.
-    return dealt.groupBy("file").cogroup(revisits.groupBy("file")).applyInPandas(write, "path string")
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        while (row := next(rows, None)) is not None:
+            # A task that is run again writes files of its own; only those of the run that counts are named.
+            name = f"pages-{uuid.uuid4().hex}.warc.gz"
+            _replace(store, f"{base}/whole/{name}", partial(_write_stream, pages=chain([row], rows), bytes_per_file=bytes_per_file))
+            yield pd.DataFrame({"path": [name]})
+
+    return known.mapInPandas(write, "path string")
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:

@@ -174,6 +174,13 @@ def test_pages_come_back_from_archives(spark, tmp_path):
     assert archives.archive_pages(pages.limit(0), f"file://{tmp_path}/none").count() == 0
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    pages = spark.range(7).selectExpr("id AS page_id", "'' AS url", "repeat(CAST(id AS STRING), IF(id = 3, 9000000, 400000)) AS html")
+    paths = archives.write_archives(pages.coalesce(1), f"file://{tmp_path}", bytes_per_file=1_000_000).collect()
+    sizes = [len(zlib.decompress((tmp_path / "whole" / r["path"]).read_bytes(), 31)) // 100_000 for r in paths]
+    assert sizes == [12, 90, 12]
+
+
 def test_each_record_of_a_normalised_archive_reads_alone(tmp_path):
     import gzip
 
