@@ -92,3 +92,23 @@ def test_a_build_reads_the_counts_twice(spark, sf001, monkeypatch, with_weather)
     monkeypatch.setattr(wh.RawInputs, "counts", lambda _: seen)
     wh.build_warehouse(spark, sf001, "wh_scans", with_weather)
     assert passed.value <= 2 * rows.count()
+
+
+WRITERS = [
+    wh.build_warehouse,
+]
+
+
+@pytest.mark.parametrize("job", WRITERS, ids=lambda job: job.__name__)
+def test_facts_are_written_without_a_sort(spark, sf001, monkeypatch, job):
+    plans, store = {}, catalog.replace_table
+
+    def noted(spark, rows, database, table, build=None):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        store(spark, rows, database, table, build)
+
+    monkeypatch.setattr(catalog, "replace_table", noted)
+    job(spark, sf001, f"unsorted_{job.__name__}")
+    after_unpivot, unpivot, _ = plans["f_facts"].partition("Expand")
+    assert unpivot
+    assert "Sort" not in after_unpivot
