@@ -96,6 +96,7 @@ def test_a_build_reads_the_counts_twice(spark, sf001, monkeypatch, with_weather)
 
 WRITERS = [
     wh.build_warehouse,
+    wh.resume_warehouse_build,
     wh.run_stored_warehouse_reports,
     wh.count_table_rows,
     wh.list_warehouse_tables,
