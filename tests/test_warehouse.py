@@ -117,3 +117,16 @@ def test_facts_are_written_without_a_sort(spark, sf001, monkeypatch, job):
     after_unpivot, unpivot, _ = plans["f_facts"].partition("Expand")
     assert unpivot
     assert "Sort" not in after_unpivot
+
+
+def test_equal_rows_are_not_moved_to_be_compared(spark):
+    here = [(i % 50, None, i % 7) for i in range(1000)]
+    there = [*here[1:], (None, 3, 3), (None, 3, 3)]
+    rows = [(*r, 1) for r in [*here, (3, None, 3)]] + [(*r, 0) for r in reversed(there)]
+    both = spark.createDataFrame(rows, "a int, b int, c int, _here int")
+    assert wh.compare_rows(both).collect() == [(1001, 2, 2)]
+
+    same = wh.compare_rows(both.where("_here = 1").withColumn("_here", F.explode(F.array(F.lit(0), F.lit(1)))))
+    assert same.collect() == [(1001, 0, 0)]
+    final_plan = same._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning(a" not in final_plan
