@@ -26,6 +26,7 @@ from roadstar.plans.star import Star
 from roadstar.schemas import VEHICLES
 from roadstar.session import measured, scratch_path
 from roadstar.sources.raw import RawInputs
+from roadstar.sources.slices import open_files
 
 
 def _with_hour(counts: DataFrame) -> DataFrame:
@@ -250,8 +251,9 @@ DENORMALIZED_COLUMNS = [
 
 
 def write_denormalized(wide: DataFrame, path: str) -> None:
-    """Write the wide fact table as Parquet partitioned by year."""
-    wide.write.mode("errorifexists").partitionBy("year").parquet(path)
+    """Write the wide fact table as Parquet partitioned by year, several years at once instead of sorting all rows."""
+    with open_files(wide.sparkSession):
+        wide.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def hourly_calendar(counts: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadstar.plans import analysis
 from roadstar.plans.facts import weather_matches
 from tests.rows import count_row, counts, lines, report_line
 
@@ -19,3 +21,16 @@ def test_weather_log_is_parsed_once(spark):
     seen = log.withColumn("value", F.udf(note, "string").asNondeterministic()("value"))
     assert weather_matches(counts(spark, [count_row()]), seen).count() == 1
     assert passed.value == log.count()
+
+
+def test_wide_facts_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    writers, store = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return store(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    analysis.write_denormalized(spark.range(6).withColumn("year", F.col("id") % 3), str(tmp_path / "wide"))
+    assert writers[0] >= 3
+    assert spark.read.parquet(str(tmp_path / "wide")).count() == 6
