@@ -19,6 +19,8 @@ from roadstar.functions.counts import motor_sum
 from roadstar.functions.time import count_hour
 from roadstar.plans.facts import AUTHORITY, facts
 from roadstar.schemas import FACT_SCHEMA, TRAFFIC_COUNTS
+from roadstar.session import measured
+from roadstar.sources.slices import semi_join
 
 LATENESS_DAYS = 30
 
@@ -91,7 +93,10 @@ def start_dedupe_counts(
         stored = stored.where(F.col("batch") < batch_id)
         # Rows without a delivery instant can only repeat each other.
         stored = stored.where(F.col("received_at").isNull() | F.col("received_at").between(F.lit(first), F.lit(last)))
-        batch.subtract(stored.select(*batch.columns)).write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        # These are few, and measured they are sent to the batch, which need not move again.
+        stored = measured(stored.select(*batch.columns))
+        semi_join(batch, stored, batch.columns, "left_anti").write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        stored.unpersist()
         batch.unpersist()
 
     return _start(count_stream(spark, source, files_per_trigger), write, checkpoint, "dedupe_counts")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadstar.plans import analysis
 from roadstar.plans.facts import weather_matches
-from tests.rows import count_row, counts, lines, report_line
+from roadstar.streaming import counts as stream
+from tests.rows import count_row, counts, lines, report_line, ts
 
 
 def test_weather_log_is_parsed_once(spark):
@@ -34,3 +35,23 @@ def test_wide_facts_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     analysis.write_denormalized(spark.range(6).withColumn("year", F.col("id") % 3), str(tmp_path / "wide"))
     assert writers[0] >= 3
     assert spark.read.parquet(str(tmp_path / "wide")).count() == 6
+
+
+def test_a_batch_moves_once_to_lose_its_repeats(spark, tmp_path, monkeypatch):
+    plans, store = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0])
+        return store(self, path, *args, **options)
+
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    first = count_row(received_at=ts("2019-07-01T00:00:00"))
+    counts(spark, [first, first, count_row(hour=None)]).coalesce(1).write.parquet(source)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for _ in range(2):
+        stream.start_dedupe_counts(spark, source, out, str(tmp_path / "state")).awaitTermination()
+        monkeypatch.undo()
+        counts(spark, [first, count_row(hour=9)]).coalesce(1).write.mode("append").parquet(source)
+        monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert stream.read_batches(spark, out, stream.TRAFFIC_COUNTS).count() == 3
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
