@@ -10,7 +10,7 @@ duplicate rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -130,13 +130,9 @@ def start_hourly_totals(
         last, before, at = _carried_high_water(session, output, batch_id)
         rows = batch.withColumn("window_start", count_hour()).where(F.col("window_start").isNotNull())
         rows = rows.withColumn("_us", F.unix_micros("window_start")).persist()
-        bounds = max_before(rows, "received_at", "_us", "_before")
-        tagged = rows.join(bounds, "received_at")
         carried = F.when(F.unix_micros("received_at") > F.lit(last), F.greatest(F.lit(before), F.lit(at))).otherwise(F.lit(before))
-        tagged = tagged.withColumn("_before", F.greatest(F.col("_before"), carried.cast("long")))
-        late = F.coalesce(F.col("_before") - F.col("_us") > F.lit(limit), F.lit(False))
-        tagged = tagged.withColumn("_late", late)
-        tagged.where(F.col("_late")).drop("_us", "_before", "_late").write.mode("overwrite").parquet(
+        tagged = tag_late(rows, carried.cast("long"), limit)
+        tagged.where(F.col("_late")).drop("_us", "_late").write.mode("overwrite").parquet(
             _batch_path(f"{output}/late", batch_id)
         )
         partials = (
@@ -177,6 +173,28 @@ def start_hourly_totals(
     return _start(count_stream(spark, source, files_per_trigger), write, checkpoint, "hourly_totals")
 
 
+def tag_late(rows: DataFrame, carried: Column, limit: int) -> DataFrame:
+    """Count rows with ``_late``: is the largest hour ``_us`` before their delivery more than ``limit`` after their own?
+
+    ``carried`` is the largest hour of earlier batches. The largest hours before and up
+    to the end of the day of delivery settle nearly all rows where they are; only rows
+    for which these two disagree are moved, to meet the largest hour before their instant.
+    """
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(day.alias("_day")).agg(F.max("_us").alias("_own")).withColumn("_least", F.max("_own").over(earlier))
+    days = days.select("_day", "_least", F.greatest("_least", "_own").alias("_most"))
+
+    def late(before: str) -> Column:
+        return F.coalesce(F.greatest(F.col(before), carried) - F.col("_us") > F.lit(limit), F.lit(False))
+
+    dated = rows.withColumn("_day", day).join(F.broadcast(days), "_day")
+    dated = dated.withColumn("_late", late("_least")).withColumn("_open", late("_most") & ~F.col("_late")).drop("_day", "_least", "_most")
+    settled = dated.where(~F.col("_open")).drop("_open")
+    near = dated.where("_open").join(max_before(rows, "received_at", "_us", "_before"), "received_at")
+    return settled.unionByName(near.withColumn("_late", late("_before")).drop("_open", "_before"))
+
+
 PARTIALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint, month date, batch long"
 HIGH_WATER = "last long, before long, at long"
 TOTALS = "local_authoirty_ons_code string, window_start timestamp, motor_vehicles bigint, rows bigint"

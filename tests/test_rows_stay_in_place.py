@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -37,6 +40,30 @@ def test_wide_facts_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "wide")).count() == 6
 
 
+def _hours_delivered(spark):
+    # Made-up deliveries: many a day, with hours up to 50 days before them.
+    dice, day = random.Random(7), 86_400_000_000
+    rows = []
+    for _ in range(400):
+        at = dice.randrange(60 * day)
+        rows.append((at, at - dice.randrange(50 * day)))
+    return spark.createDataFrame(rows, "at long, _us long").select(F.timestamp_micros("at").alias("received_at"), "_us"), rows
+
+
+@pytest.mark.parametrize("carried", [None, 20 * 86_400_000_000])
+def test_late_rows_are_those_of_a_plain_search(spark, carried):
+    limit = 30 * 86_400_000_000
+    frame, rows = _hours_delivered(spark)
+    expected = []
+    for at, hour in rows:
+        before = max([h for a, h in rows if a < at] + ([carried] if carried is not None else []), default=None)
+        expected.append((at, hour, before is not None and before - hour > limit))
+    tagged = stream.tag_late(frame, F.lit(carried).cast("long"), limit)
+    found = [tuple(r) for r in tagged.select(F.unix_micros("received_at"), "_us", "_late").collect()]
+    assert sorted(found) == sorted(expected)
+    assert 0 < sum(late for *_, late in expected) < len(rows)
+
+
 def test_a_batch_moves_once_to_lose_its_repeats(spark, tmp_path, monkeypatch):
     plans, store = [], DataFrameWriter.parquet
 
