@@ -115,7 +115,8 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     location = ensure_database(spark, database)
     df = conform_to_table(spark, df, qualified)
     target = f"{location}/{table}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").orc(target)
+    # Zstandard finds repeated texts by itself: a dictionary takes time and saves no space.
+    df.write.option("orc.dictionary.key.threshold", 0).mode("errorifexists").orc(target)
     spark.sql(f"ALTER TABLE {_quote(qualified)} SET LOCATION '{target}'")
     if build is not None:
         spark.sql(f"ALTER TABLE {_quote(qualified)} SET TBLPROPERTIES ('{BUILD_PROPERTY}' = '{build}')")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadstar.schemas import SHARDS, TRAFFIC_COUNTS
-from roadstar.sources import read_count_shards, scan_csv, scan_text
+from roadstar.sources import catalog, read_count_shards, scan_csv, scan_text
 from roadstar.sources.files import CSV_FORMAT, csv_records, scan_large_csv
 from roadstar.sources.raw import DeliveredInputs, read_table
 from tests.compare import rows_of_spark
@@ -98,3 +99,17 @@ def test_files_with_different_headers_fail(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(f'{header}\n1,"two\nlines"\n')
     with pytest.raises(Exception, match="header"):
         scan_large_csv(spark, str(tmp_path), spark.createDataFrame([], "id string, name string").schema).collect()
+
+
+def test_tables_are_stored_without_text_dictionaries(spark, monkeypatch):
+    options, store = {}, DataFrameWriter.option
+
+    def noted(self, key, value):
+        options[key] = value
+        return store(self, key, value)
+
+    monkeypatch.setattr(DataFrameWriter, "option", noted)
+    catalog.create_table(spark, "src_texts", "texts", [("text", "string")])
+    catalog.replace_table(spark, spark.createDataFrame([("a",), ("a",), (None,)], "text string"), "src_texts", "texts")
+    assert options["orc.dictionary.key.threshold"] == 0
+    assert sorted(str(r[0]) for r in spark.table("src_texts.texts").collect()) == ["None", "a", "a"]
