@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from roadstar.plans import analysis
+from roadstar.plans import analysis, statistics
 from roadstar.plans.facts import weather_matches
 from roadstar.streaming import counts as stream
 from tests.rows import count_row, counts, lines, report_line, ts
@@ -27,6 +27,27 @@ def test_weather_log_is_parsed_once(spark):
     assert passed.value == log.count()
 
 
+def noting(spark, frame, column, kind):
+    """The frame, and a count of how often a row of it has been computed."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        passed.add(1)
+        return value
+
+    return frame.withColumn(column, F.udf(note, kind).asNondeterministic()(column)), passed
+
+
+def test_returned_forecast_reads_no_counts_again(spark):
+    log = lines(spark, [report_line("A1", "06/15/2019", "08:10", "Fine")])
+    years = [count_row(hour=h, count_date=ts(f"{y}-06-15T00:00:00")) for h in (8, 9) for y in (2018, 2019)]
+    seen, passed = noting(spark, counts(spark, years), "hour", "int")
+    forecast = statistics.volume_forecast(seen, log)
+    before = passed.value
+    assert forecast.count() == 2
+    assert passed.value == before > 0
+
+
 def test_wide_facts_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     writers, store = [], DataFrameWriter.parquet
 
