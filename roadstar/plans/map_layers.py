@@ -20,16 +20,19 @@ LAYER_COLUMNS = [
     ("square_km", "int"),
 ]
 SITE_HOUR = ["count_point_id", "count_day", "hour"]
+# One task finds the squares of about so many count rows, however many there are in all.
+ROWS_PER_TASK = 200_000
 
 
-def map_layers(counts: DataFrame, sides_km: list[int] = SIDES_KM) -> DataFrame:
+def map_layers(counts: DataFrame, sides_km: list[int] = SIDES_KM, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per side length and square with counts; ``west`` and ``south`` are its edges in metres.
 
     Both directions of a site add up within an hour. Rows are shuffled once, by site
     and hour: the latest delivery of each row, and the hours of each square, are then
     found in place, and what moves after that is one row per site and square.
     """
-    latest = latest_per_key(keyed_counts(counts, "easting", "northing").repartition(*SITE_HOUR))
+    tasks = max(1, -(-counts.count() // rows_per_task))
+    latest = latest_per_key(keyed_counts(counts, "easting", "northing").repartition(tasks, *SITE_HOUR))
 
     def edge(place: str) -> F.Column:
         side = F.col("square_km") * 1000

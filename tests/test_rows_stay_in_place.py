@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from roadstar.plans import analysis, statistics
+from roadstar.plans import analysis, map_layers, statistics
 from roadstar.plans.facts import weather_matches
 from roadstar.streaming import counts as stream
+from tests.compare import rows_of_spark
 from tests.rows import count_row, counts, lines, report_line, ts
 
 
@@ -48,6 +49,13 @@ def test_returned_forecast_reads_no_counts_again(spark):
     assert passed.value == before > 0
 
 
+def test_tasks_of_map_layers_stay_small_however_many_counts(spark):
+    rows = counts(spark, [count_row(hour=h, easting=900 * h) for h in range(24)])
+    plan = map_layers.map_layers(rows, rows_per_task=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [count_point_id" in plan and "], 12" in plan
+    assert rows_of_spark(map_layers.map_layers(rows, rows_per_task=2)) == rows_of_spark(map_layers.map_layers(rows))
+
+
 def test_wide_facts_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     writers, store = [], DataFrameWriter.parquet
 
