@@ -77,26 +77,31 @@ def _repair_lines(values: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=[c.split()[0] for c in REPAIRED.split(", ")]).astype({"edits": "Int32"})
 
 
-def _with_repairs(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("repaired", F.pandas_udf(_repair_lines, REPAIRED)("value"))
+def with_repairs(lines: DataFrame) -> DataFrame:
+    """The log's malformed lines, each with the fields it should have had as ``repaired``.
+
+    Keep the result to use it more than once: a repair tries many readings of its line.
+    """
+    return quarantine_lines(lines).withColumn("repaired", F.pandas_udf(_repair_lines, REPAIRED)("value"))
 
 
-def repaired_lines(lines: DataFrame) -> DataFrame:
+def repaired_lines(lines: DataFrame, broken: DataFrame | None = None) -> DataFrame:
     """Every malformed line with the report it must have been, if two edits or fewer tell.
 
     Columns: ``line_id, value, region, date, time, conditions, timestamp, edits``; all
     but the first two are NULL for a line that needs more, or that can be read in
     different ways. Only malformed lines, which are few, leave the JVM.
+    ``broken`` are these lines :func:`with_repairs`, if they are known already.
     """
-    found = _with_repairs(quarantine_lines(lines)).select("line_id", "value", "repaired.*")
+    found = (with_repairs(lines) if broken is None else broken).select("line_id", "value", "repaired.*")
     return found.select(
         "line_id", "value", "region", "date", "time", "conditions", report_timestamp("date", "time").alias("timestamp"), "edits"
     )
 
 
-def mended_lines(lines: DataFrame) -> DataFrame:
+def mended_lines(lines: DataFrame, broken: DataFrame | None = None) -> DataFrame:
     """The log with its repairable lines put right; all others are unchanged."""
-    broken = _with_repairs(quarantine_lines(lines))
+    broken = with_repairs(lines) if broken is None else broken
     pieces = [piece for words, name in zip(SENTENCE, ["region", "date", "time", "conditions"], strict=True) for piece in (F.lit(words), F.col(f"repaired.{name}"))]
     put_right = broken.select("line_id", F.coalesce(F.concat(*pieces), "value").alias("value"), "received_at")
     return lines.where(is_well_formed("value")).select("line_id", "value", "received_at").union(put_right)
@@ -124,8 +129,10 @@ def weather_date_order(spark: SparkSession, location: str, database: str = "traf
 def repair_weather_lines(spark: SparkSession, location: str, database: str = "traffic_loads_repaired") -> DataFrame:
     """Load the facts with the reports of repaired lines as well; the others stay in quarantine."""
     inputs = RawInputs.at(spark, location)
-    _load_facts(inputs, mended_lines(inputs.weather_lines()), database)
-    return repaired_lines(inputs.weather_lines())
+    lines = inputs.weather_lines()
+    broken = measured(with_repairs(lines))
+    _load_facts(inputs, mended_lines(lines, broken), database)
+    return repaired_lines(lines, broken)
 
 
 WEATHER_DATE_ORDER_SQL = f"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from roadstar.plans import analysis, map_layers, statistics
+from roadstar.plans import analysis, log_repair, map_layers, statistics
 from roadstar.plans.facts import weather_matches
 from roadstar.streaming import counts as stream
 from tests.compare import rows_of_spark
@@ -49,6 +49,24 @@ def test_returned_forecast_reads_no_counts_again(spark):
     assert passed.value == before > 0
 
 
+def test_malformed_lines_are_repaired_once(spark, tmp_path, monkeypatch):
+    # Made-up reports; the second lacks its first letter.
+    good = report_line("A1", "06/15/2019", "08:10", "Fine")
+    lines(spark, [good, good[1:], "no report"]).write.parquet(str(tmp_path / "weather_log.parquet"))
+    counts(spark, [count_row()]).write.parquet(str(tmp_path / "traffic_counts.parquet"))
+    passes, quarantined = [], log_repair.quarantine_lines
+
+    def noted(log):
+        seen, passed = noting(spark, quarantined(log), "value", "string")
+        passes.append(passed)
+        return seen
+
+    monkeypatch.setattr(log_repair, "quarantine_lines", noted)
+    found = {r["line_id"]: r["edits"] for r in log_repair.repair_weather_lines(spark, str(tmp_path)).collect()}
+    assert found == {2: 1, 3: None}
+    assert sum(p.value for p in passes) == 2
+
+
 def test_tasks_of_map_layers_stay_small_however_many_counts(spark):
     rows = counts(spark, [count_row(hour=h, easting=900 * h) for h in range(24)])
     plan = map_layers.map_layers(rows, rows_per_task=2)._jdf.queryExecution().optimizedPlan().toString()
