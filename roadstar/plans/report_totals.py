@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.functions.time import axle_class, count_hour, season, utc_date
-from roadstar.plans.incremental import STAGING_KEY, delivery_years, received_in
+from roadstar.plans.incremental import MONTH_PIECES, STAGING_KEY, delivery_years, received_in
 from roadstar.plans.sql_parts import VEHICLE_VALUES_SQL
 from roadstar.schemas import HGV_COLUMNS, TRAFFIC_COUNTS, VEHICLES
 from roadstar.session import measured
@@ -29,12 +29,16 @@ RECENT = ["received_at", "all_motor_vehicles"]
 def merge_deliveries(rows: DataFrame) -> DataFrame:
     """One row per count: the last one delivered, and of these the one with the most motor vehicles.
 
-    Rows that are equal in both become one with the greatest value of each column.
+    Rows that are equal in both become one with the greatest value of each column. One move
+    brings together both the rows of a count and, for few files, those of a month.
     """
-    others = [c for c in rows.columns if c not in [*STAGING_KEY, *RECENT]]
-    tied = rows.groupBy(*STAGING_KEY, *RECENT).agg(*[F.max(c).alias(c) for c in others])
-    last = tied.groupBy(*STAGING_KEY).agg(F.max_by(F.struct(*RECENT, *others), F.struct(*RECENT)).alias("last"))
-    return last.select(*STAGING_KEY, "last.*").select(*rows.columns)
+    others = [c for c in rows.columns if c not in [*STAGING_KEY, *RECENT, "count_month"]]
+    piece = F.pmod(F.xxhash64(*STAGING_KEY), F.lit(MONTH_PIECES)).alias("_piece")
+    dealt = rows.select("*", piece).repartition("count_month", "_piece")
+    count = ["count_month", "_piece", *STAGING_KEY]
+    tied = dealt.groupBy(*count, *RECENT).agg(*[F.max(c).alias(c) for c in others])
+    last = tied.groupBy(*count).agg(F.max_by(F.struct(*RECENT, *others), F.struct(*RECENT)).alias("last"))
+    return last.select("count_month", *STAGING_KEY, "last.*").select(*rows.columns)
 
 
 def summarize(staged: DataFrame) -> DataFrame:
@@ -96,8 +100,8 @@ class ReportTotals:
             return
         keyed = batch.where("count_date IS NOT NULL AND hour IS NOT NULL").withColumn("count_day", utc_date("count_date"))
         fresh = keyed.withColumn("count_month", F.trunc("count_day", "month").cast("date")).select(*self.columns)
-        months = measured(fresh.select("count_month").distinct())
-        self.staged.replace(months, merge_deliveries(self.staged.read(months).unionByName(fresh)))
+        months = measured(fresh.select("count_month").distinct().coalesce(1))
+        self.staged.replace(months, merge_deliveries(self.staged.read(months).unionByName(fresh)), gathered=True)
         self.summary.replace(months, summarize(self.staged.read(months)))
         months.unpersist()
 

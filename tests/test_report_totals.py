@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from roadstar.plans import report_totals
+from roadstar.sources import catalog
 from tests.compare import assert_same_rows, duck, rows_of_spark
 from tests.rows import count_row, counts, ts
 
@@ -37,6 +38,21 @@ def test_corrections_replace_and_replays_change_nothing(spark):
     assert totals.published().where("label = 'PA'").first()["total"] == 7
 
 
+def test_a_merge_moves_its_rows_once(spark, monkeypatch):
+    plans, append = [], catalog.append_table
+
+    def noted(session, rows, database, table, **options):
+        if table == "staged_counts_versions":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(session, rows, database, table, **options)
+
+    monkeypatch.setattr(catalog, "append_table", noted)
+    totals = report_totals.ReportTotals(spark, "moved_once_totals").create_empty()
+    totals.apply(counts(spark, [count_row(), count_row(hour=9)]), 2019)
+    merge = plans[0].partition("Union")[0]
+    assert merge.count("Exchange") == 1 and "count_month" in merge.partition("Exchange")[2].partition("\n")[0]
+
+
 def test_a_batch_reads_only_the_months_it_touches(spark):
     totals = report_totals.ReportTotals(spark, "pruned_totals").create_empty()
     totals.apply(counts(spark, [count_row(), count_row(count_date=ts("2019-02-01T00:00:00"))]), 2019)
