stream_hourly_totals_watermark: find the late rows of a batch once

Symptom: Each batch works out twice which of its rows are late: once to store the late rows and again to add up the others.
Evidence: In the event log, storing the partial sums repeats the scans, windows and joins that storing the late rows has just done.
Fix: The stored late rows, which are few, are read back and taken off the sums of all rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2525 -> 2474 s, shuffle 5.38 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 74.13 -> 46.19 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 8893 -> 8118 s, shuffle 27.90 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 438.11 -> 271.83 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 169 -> 135 MB; with hot keys, at 1 GB of input CPU 2436 -> 2483 s, shuffle 5.63 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 76.29 -> 47.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -132,14 +132,16 @@ def start_hourly_totals(
         rows = rows.withColumn("_us", F.unix_micros("window_start")).persist()
         carried = F.when(F.unix_micros("received_at") > F.lit(last), F.greatest(F.lit(before), F.lit(at))).otherwise(F.lit(before))
         tagged = tag_late(rows, carried.cast("long"), limit)
-        tagged.where(F.col("_late")).drop("_us", "_late").write.mode("overwrite").parquet(
-            _batch_path(f"{output}/late", batch_id)
-        )
+        late_path = _batch_path(f"{output}/late", batch_id)
+        tagged.where(F.col("_late")).drop("_us", "_late").write.mode("overwrite").parquet(late_path)
+        # The stored late rows are taken off the sums of all rows, so that no row is judged twice.
+        late = session.read.schema(rows.drop("_us").schema).parquet(late_path).withColumn("_sign", F.lit(-1))
+        dated = rows.drop("_us").where(F.col("received_at").isNotNull()).withColumn("_sign", F.lit(1))
         partials = (
-            tagged.where(~F.col("_late"))
-            .withColumn("_m", motor_sum())
+            dated.unionByName(late)
             .groupBy(AUTHORITY, "window_start")
-            .agg(F.sum("_m").alias("motor_vehicles"), F.count(F.lit(1)).alias("rows"))
+            .agg(F.sum(F.col("_sign") * motor_sum()).alias("motor_vehicles"), F.sum("_sign").alias("rows"))
+            .where(F.col("rows") > 0)
             .withColumn("month", F.trunc("window_start", "month"))
             .withColumn("batch", F.lit(batch_id))
         )

@@ -129,3 +129,23 @@ def test_a_batch_moves_once_to_lose_its_repeats(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     assert stream.read_batches(spark, out, stream.TRAFFIC_COUNTS).count() == 3
     assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+def test_late_rows_are_found_once_for_each_batch(spark, tmp_path, monkeypatch):
+    plans, store = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[path.split("/out/")[1].split("/")[0]] = self._df._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0]
+        return store(self, path, *args, **options)
+
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    after = ts("2019-07-02T00:00:00")
+    late = count_row(count_date=ts("2019-03-01T00:00:00"), received_at=after)
+    rows = [count_row(), count_row(), late, count_row(local_authoirty_ons_code=None, received_at=after), count_row(hour=None)]
+    counts(spark, [*rows, count_row(hour=9, received_at=None)]).coalesce(1).write.parquet(source)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    stream.start_hourly_totals(spark, source, out, str(tmp_path / "state")).awaitTermination()
+    totals = stream.read_hourly_totals(spark, out).select(stream.AUTHORITY, F.hour("window_start"), "motor_vehicles", "rows")
+    assert {tuple(r) for r in totals.collect()} == {("A1", 8, 130, 2), (None, 8, 65, 1)}
+    assert spark.read.parquet(f"{out}/late").count() == 1
+    assert "Join" in plans["late"] and "Join" not in plans["partials"]
