@@ -22,7 +22,7 @@ from roadstar.plans.sql_parts import (
     MOTOR_SUM_SQL,
     STAR_SQL,
 )
-from roadstar.plans.star import Star
+from roadstar.plans.star import CALENDAR, Star
 from roadstar.schemas import VEHICLES
 from roadstar.session import measured, scratch_path
 from roadstar.sources.raw import RawInputs
@@ -226,19 +226,21 @@ def busiest_points(counts: DataFrame, top: int = 20) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "count_point_id", "mean_motor_vehicles", "rows")
 
 
-def denormalize(f_facts: DataFrame, d_time: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, d_geography: DataFrame) -> DataFrame:
-    """Every fact with its time, road, vehicle and geography attributes in one wide row."""
+def denormalize(timed_facts: DataFrame, d_roads: DataFrame, d_vehicle: DataFrame, d_geography: DataFrame) -> DataFrame:
+    """Every fact with its time, road, vehicle and geography attributes in one wide row.
+
+    The facts carry the calendar of their hour already (see ``Star.f_facts``).
+    """
     roads = d_roads.select(F.col("id").alias("_road_id"), F.col("road_category").alias("_category"), "road_type")
     veh = F.broadcast(d_vehicle.select(F.col("id").alias("vehicle_id"), "vehicle_type", "vehicle_category", "has_engine"))
     geo = d_geography.select(F.col("local_authority_ons_code").alias(AUTHORITY), "local_authority_name", "region_name")
     joined = (
-        f_facts.join(d_time, "timestamp")
-        .join(roads, f_facts["road_category"] == roads["_road_id"])
+        timed_facts.join(roads, timed_facts["road_category"] == roads["_road_id"])
         .join(veh, "vehicle_id")
         .join(geo, AUTHORITY, "left")
     )
     return joined.select(
-        "timestamp", "year", "month", "day", "hour", AUTHORITY, "local_authority_name", "region_name",
+        "timestamp", *[F.col(n).alias(c) for n, c in CALENDAR.items()], AUTHORITY, "local_authority_name", "region_name",
         F.col("_category").alias("road_category"), "road_type", "vehicle_type", "vehicle_category", "has_engine",
         "vehicle_count",
     )
@@ -414,7 +416,7 @@ def volume_by_region_in_force(spark: SparkSession, location: str) -> DataFrame:
 def denormalized_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The wide fact table, written partitioned by year and read back."""
     s = Star(RawInputs.at(spark, location))
-    wide = denormalize(s.f_facts(), s.d_time(), s.d_roads(), s.d_vehicle(), s.d_geography())
+    wide = denormalize(s.f_facts(timed=True), s.d_roads(), s.d_vehicle(), measured(s.d_geography()))
     target = output or scratch_path(spark, "denormalized-facts")
     write_denormalized(wide, f"{target}/facts_wide")
     return spark.read.parquet(f"{target}/facts_wide").select(*DENORMALIZED_COLUMNS)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roadstar.functions.time import count_hour
 from roadstar.plans.dimensions import dim_geography, dim_roads, dim_time, dim_vehicle
 from roadstar.plans.facts import facts, facts_with_weather
 from roadstar.plans.weather import dim_weather
@@ -13,6 +15,10 @@ from roadstar.session import measured
 from roadstar.sources.raw import RawInputs
 
 
+# Columns of d_time as facts carry them; counts have columns named year and hour of their own.
+CALENDAR = {"_year": "year", "_month": "month", "_day": "day", "_hour": "hour"}
+
+
 @dataclass
 class Star:
     """Dimensions and facts derived from one input location, each built once per instance."""
@@ -50,9 +56,16 @@ class Star:
     def d_geography(self) -> DataFrame:
         return self._get("d_geography", lambda: dim_geography(self.inputs.authorities(), self.inputs.regions()))
 
-    def f_facts(self) -> DataFrame:
-        """Facts of the load without weather."""
-        return self._get("f_facts", lambda: facts(self.counts(), self.d_roads(), self.d_vehicle()))
+    def f_facts(self, timed: bool = False) -> DataFrame:
+        """Facts of the load without weather; ``timed`` ones have a count hour and carry its ``CALENDAR``.
+
+        Counts meet d_time before each becomes eleven facts, so that facts need not move for it.
+        """
+        if not timed:
+            return self._get("f_facts", lambda: facts(self.counts(), self.d_roads(), self.d_vehicle()))
+        hours = self.d_time().select(F.col("timestamp").alias("_timestamp"), *[F.col(c).alias(n) for n, c in CALENDAR.items()])
+        counts = self.counts().join(hours, count_hour() == F.col("_timestamp"))
+        return self._get("f_facts_timed", lambda: facts(counts, self.d_roads(), self.d_vehicle(), list(CALENDAR)))
 
     def f_facts_with_weather(self) -> DataFrame:
         """Facts of the load with the nearest weather."""

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadstar.plans import analysis, log_repair, map_layers, statistics
+from roadstar.plans.dimensions import dim_geography
 from roadstar.plans.facts import weather_matches
+from roadstar.plans.star import Star
+from roadstar.sources.raw import RawInputs
 from roadstar.streaming import counts as stream
 from tests.compare import rows_of_spark
-from tests.rows import count_row, counts, lines, report_line, ts
+from tests.rows import authorities, count_row, counts, lines, regions, report_line, ts
 
 
 def test_weather_log_is_parsed_once(spark):
@@ -131,6 +134,18 @@ def test_a_batch_moves_once_to_lose_its_repeats(spark, tmp_path, monkeypatch):
     assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
 
 
+def test_facts_of_the_wide_table_take_their_calendar_from_their_count(spark):
+    star = Star(RawInputs.at(spark, "unused"))
+    rows = [count_row(), count_row(), count_row(hour=None), count_row(hour=24, local_authoirty_ons_code=None)]
+    star._cache |= {"counts": counts(spark, rows), "d_geography": dim_geography(authorities(spark, []), regions(spark, []))}
+    wide = analysis.denormalize(star.f_facts(timed=True), star.d_roads(), star.d_vehicle(), star.d_geography())
+    found = {tuple(r) for r in wide.groupBy(analysis.AUTHORITY, "year", "month", "day", "hour").count().collect()}
+    assert found == {("A1", 2019, 6, 15, 8, 22), (None, 2019, 6, 16, 0, 11)}
+    after_unpivot, unpivot, before = wide._jdf.queryExecution().optimizedPlan().toString().partition("Expand")
+    assert unpivot and "_timestamp" in before
+    assert not any("Join" in step and "timestamp" in step for step in after_unpivot.splitlines())
+
+
 def test_late_rows_are_found_once_for_each_batch(spark, tmp_path, monkeypatch):
     plans, store = {}, DataFrameWriter.parquet
 
